@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import versions
-from tillflow.plans import medallion, quality, reports, sales, sheets, stock, upsert
+from tillflow.operators.graph import ensure_checkpoint_dir
+from tillflow.plans import analytics, medallion, quality, reports, sales, sheets, stock, upsert
 from tillflow.sources.catalog import replace_table, storage_root
 from tillflow.sources.landing import landing_manifest as _manifest
 from tillflow.sources.tables import order_lines, read_input
@@ -196,3 +197,20 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes between consecutive versions of order lines."""
     return quality.restated_status_transitions(order_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estimates, baskets, anomalies
+
+approx_distinct_orders_by_state = _over_current(analytics.approx_distinct_orders_by_state)
+approx_amount_quantiles_by_category = _over_current(analytics.approx_amount_quantiles_by_category)
+approx_top_skus = _over_current(analytics.approx_top_skus)
+stratified_line_sample = _over_current(analytics.stratified_line_sample)
+frequent_sku_pairs = _over_current(analytics.frequent_sku_pairs)
+sku_association_rules = _over_current(analytics.sku_association_rules)
+revenue_anomaly_days = _over_current(analytics.revenue_anomaly_days)
+
+
+def co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected clusters of SKUs bought together repeatedly."""
+    ensure_checkpoint_dir(spark, f"{storage_root(spark)}/checkpoints")
+    return analytics.co_purchase_components(sales.current_lines(spark, tables_dir))
