@@ -18,7 +18,10 @@ from tillflow.functions.time import week_start
 from tillflow.plans.silver import current_silver
 from tillflow.sources.tables import order_lines
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero_money() -> F.Column:
+    return F.lit(0).cast(MONEY)
 
 
 def is_sold() -> F.Column:
@@ -27,7 +30,7 @@ def is_sold() -> F.Column:
 
 def revenue(where: F.Column | None = None) -> F.Column:
     """Exact decimal revenue, 0.00 when nothing is summed."""
-    return F.coalesce(exact_sum("Amount", where), ZERO).cast(MONEY)
+    return F.coalesce(exact_sum("Amount", where), zero_money()).cast(MONEY)
 
 
 def units(where: F.Column | None = None) -> F.Column:
@@ -127,7 +130,7 @@ def weekly_revenue_growth(cur: DataFrame) -> DataFrame:
                          F.col("revenue").alias("_prev"))
     j = weekly.join(prev, (weekly["week"] == prev["_week"]) & weekly["Category"].eqNullSafe(prev["_cat"]),
                     "left")
-    prev_rev = F.coalesce(F.col("_prev"), ZERO).cast(MONEY)
+    prev_rev = F.coalesce(F.col("_prev"), zero_money()).cast(MONEY)
     growth = F.when(prev_rev != 0, F.round((F.col("revenue") - prev_rev) / prev_rev * 100, 2))
     return (j.select("week", "Category", "revenue", prev_rev.alias("prev_revenue"),
                      growth.cast("double").alias("growth_pct"))
@@ -145,7 +148,7 @@ def daily_revenue_series(cur: DataFrame) -> DataFrame:
              .where(F.col("lo").isNotNull())
              .select(F.explode(F.sequence("lo", "hi")).alias("day")))
     return (spine.join(daily, "day", "left")
-            .select("day", F.coalesce("revenue", ZERO).cast(MONEY).alias("revenue")))
+            .select("day", F.coalesce("revenue", zero_money()).cast(MONEY).alias("revenue")))
 
 
 def running_revenue_by_day(cur: DataFrame) -> DataFrame:
