@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import versions
 from tillflow.operators.graph import ensure_checkpoint_dir
-from tillflow.plans import analytics, medallion, quality, reports, sales, sheets, stock, upsert
+from tillflow.plans import analytics, medallion, models, quality, reports, sales, sheets, stock, upsert
 from tillflow.sources.catalog import replace_table, storage_root
 from tillflow.sources.landing import landing_manifest as _manifest
 from tillflow.sources.tables import order_lines, read_input
@@ -214,3 +214,10 @@ def co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected clusters of SKUs bought together repeatedly."""
     ensure_checkpoint_dir(spark, f"{storage_root(spark)}/checkpoints")
     return analytics.co_purchase_components(sales.current_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models
+
+sku_segments_kmeans = _over_current(models.sku_segments_kmeans)
+daily_demand_forecast = _over_current(models.daily_demand_forecast)
+cancellation_risk_model = _over_current(models.cancellation_risk_model)
