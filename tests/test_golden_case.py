@@ -97,3 +97,20 @@ def test_service_levels(gold):
 
 def test_rows_are_rows(gold):
     assert isinstance(gold["dim_itens"].first(), Row)
+
+
+def test_single_scan_and_join_forms_agree(spark):
+    """The one-table fan-out evaluation equals the two-table one on real rows."""
+    from tests.conftest import data_dir
+    from tillflow.plans import jobs
+
+    d = data_dir("odd")
+    g = reports.gold_frames(spark, d)
+    pairs = [
+        (jobs.sales_by_product(spark, d), reports.sales_by_product(g["fact_transactions"], g["dim_itens"])),
+        (jobs.shipments_by_region(spark, d), reports.shipments_by_region(g["fact_transactions"], g["dim_shipments"])),
+        (jobs.sales_by_segment(spark, d), reports.sales_by_segment(g["fact_transactions"], g["dim_orders"])),
+        (jobs.sales_by_state(spark, d), reports.sales_by_state(g["fact_transactions"], g["dim_shipments"])),
+    ]
+    for one, two in pairs:
+        assert one.collect() == two.collect()

@@ -16,7 +16,7 @@ the join, so the join sees one row per key on the fact side and one row per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,42 @@ def fanout_join_totals(
         # one joined row per (key, group): counting rows counts distinct keys
         outs.append(F.count(F.lit(1)).alias(distinct_keys))
     return joined.groupBy(*group_cols).agg(*outs)
+
+
+def fanout_self_totals(
+    lines: DataFrame,
+    key: str,
+    group_cols: list[str],
+    fact_where: Column | None,
+    dim_where: Column | None,
+    fact_sums: dict[str, Column],
+    pair_count: str | None = None,
+    distinct_keys: str | None = None,
+) -> DataFrame:
+    """``fanout_join_totals`` for a fact and a dimension that are projections of one table.
+
+    One scan and one partial aggregation per (key, group) give both the
+    dimension row counts and the fact partial sums; a window over the key,
+    running on the aggregated rows only, spreads the key's fact totals to
+    each of its groups.  No join and no second scan are needed.  The result
+    equals the inner join of ``lines WHERE fact_where`` with
+    ``lines WHERE dim_where`` on ``key``.
+    """
+    fw = F.lit(True) if fact_where is None else F.coalesce(fact_where, F.lit(False))
+    dw = F.lit(True) if dim_where is None else F.coalesce(dim_where, F.lit(False))
+    keys = [key] + [c for c in group_cols if c != key]
+    per_group = (lines.where(F.col(key).isNotNull()).groupBy(*keys)
+                 .agg(F.count_if(dw).alias("_n"), F.count_if(fw).alias("_m0"),
+                      *[F.sum(F.when(fw, expr)).alias(f"_x0_{name}") for name, expr in fact_sums.items()]))
+    by_key = Window.partitionBy(key)
+    spread = per_group.select(
+        *keys, "_n", F.sum("_m0").over(by_key).alias("_m"),
+        *[F.sum(f"_x0_{name}").over(by_key).alias(f"_x_{name}") for name in fact_sums])
+    joined = spread.where((F.col("_n") > 0) & (F.col("_m") > 0))
+    outs = [F.sum(F.col(f"_x_{name}") * F.col("_n")).alias(name) for name in fact_sums]
+    if pair_count:
+        outs.append(F.sum(F.col("_m") * F.col("_n")).alias(pair_count))
+    if distinct_keys:
+        # one row per (key, group) remains, so counting rows counts distinct keys
+        outs.append(F.count(F.lit(1)).alias(distinct_keys))
+    return joined.groupBy(*group_cols).agg(*outs)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.labels import majority_label, segment_label
 from tillflow.functions.money import exact_money, round_money, to_decimal, to_usd
-from tillflow.operators.fanout import fanout_join_totals
+from tillflow.operators.fanout import fanout_join_totals, fanout_self_totals
 from tillflow.plans.silver import gold_projection, to_silver
 from tillflow.sources.tables import order_lines
 
@@ -143,42 +143,79 @@ def top_states_by_volume(shipments: DataFrame, k: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
+#
+# When the gold tables are not stored, the fact and every dimension are
+# projections of the same silver rows, so each fan-out report is answered
+# in a single scan with ``fanout_self_totals``; the functions above take
+# stored gold tables and join their per-key aggregates.
+
+def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return to_silver(order_lines(spark, tables_dir))
+
 
 def gold_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The five gold tables derived lazily from the landed order lines."""
-    silver = to_silver(order_lines(spark, tables_dir))
+    silver = _silver(spark, tables_dir)
     return {name: gold_projection(silver, name)
             for name in ("dim_orders", "dim_itens", "dim_shipments", "dim_delivery", "fact_transactions")}
 
 
+def _product_totals(silver: DataFrame, groups: list[str]) -> DataFrame:
+    return fanout_self_totals(silver, "SKU", groups, F.col("Quantity") > 0, None,
+                              {"q": F.col("Quantity").cast("bigint"), "a": exact_money("Amount")})
+
+
 def sales_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return sales_by_product(g["fact_transactions"], g["dim_itens"])
+    t = _product_totals(_silver(spark, tables_dir), ["SKU", "Style", "Category"])
+    return (t.select("SKU", "Style", "Category", F.col("q").alias("Total_Quantity_Sold"),
+                     to_decimal("a").alias("Total_Revenue"), to_usd("a").alias("Total_Revenue_Dolar"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("SKU").asc_nulls_first(),
+                     F.col("Style").asc_nulls_first(), F.col("Category").asc_nulls_first()))
 
 
 def sales_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return sales_by_category(g["fact_transactions"], g["dim_itens"])
+    t = _product_totals(_silver(spark, tables_dir), ["Category"])
+    rounded = F.round(F.col("a"), 2)
+    return (t.select("Category", F.col("q").alias("Total_Quantity_Sold"),
+                     rounded.cast("double").alias("Total_Revenue"), to_usd(rounded).alias("Total_Revenue_Dolar"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Category").asc_nulls_first()))
 
 
 def shipments_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return shipments_by_region(g["fact_transactions"], g["dim_shipments"])
+    t = fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["Ship_Country", "Ship_State", "Ship_Status"],
+                           None, F.col("Ship_Country") != "N/A", {}, pair_count="Total_Shipments")
+    return t.orderBy(F.col("Total_Shipments").desc(), F.col("Ship_Country").asc_nulls_first(),
+                     F.col("Ship_State").asc_nulls_first(), F.col("Ship_Status").asc_nulls_first())
+
+
+def _segment_self_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["B2B"], F.col("Quantity") > 0, None,
+                              {"a": exact_money("Amount")}, distinct_keys="Total_Orders")
 
 
 def sales_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return sales_by_segment(g["fact_transactions"], g["dim_orders"])
+    t = _segment_self_totals(spark, tables_dir)
+    rounded = F.round(F.col("a"), 2)
+    return (t.select(segment_label("B2B").alias("B2B_BC2"), "Total_Orders",
+                     rounded.cast("double").alias("Total_Revenue"), to_usd(rounded).alias("Total_Revenue_Dolar"),
+                     F.col("B2B").alias("_flag"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
+            .drop("_flag"))
 
 
 def segment_revenue_usd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return segment_revenue_usd(g["fact_transactions"], g["dim_orders"])
+    t = _segment_self_totals(spark, tables_dir)
+    return (t.select(segment_label("B2B").alias("B2B_BC2"), "Total_Orders", round_money("a").alias("Total_Revenue"),
+                     to_usd("a").alias("Total_Revenue_Dolar"), F.col("B2B").alias("_flag"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
+            .drop("_flag"))
 
 
 def sales_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = gold_frames(spark, tables_dir)
-    return sales_by_state(g["fact_transactions"], g["dim_shipments"])
+    t = fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["Ship_State"], F.col("Quantity") > 0, None,
+                           {"a": exact_money("Amount")}, pair_count="Total_Orders")
+    return (t.select("Ship_State", "Total_Orders", round_money("a").alias("Total_Revenue"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Ship_State").asc_nulls_first()))
 
 
 def service_level_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
