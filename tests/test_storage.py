@@ -54,3 +54,49 @@ def test_merge_upsert_in_batches_equals_latest_versions(spark, scratch):
     want = to_silver(latest_line_version(raw), keep=["source_file", "landed_at"])
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_setup_creates_typed_empty_tables_with_comments(spark, scratch):
+    from tillflow.plans.medallion import setup_layer_tables
+
+    names = setup_layer_tables(spark, scratch)
+    assert len(names) == 7
+    assert spark.table("sales_gold.fact_transactions").count() == 0
+    assert [f.dataType.simpleString() for f in spark.table("sales_silver.tb_amz_sales_report").schema][2] == "date"
+    cols = {c.name: c.description for c in spark.catalog.listColumns("fact_transactions", "sales_gold")}
+    assert cols["Transaction_ID"]
+    assert setup_layer_tables(spark, scratch) == names
+
+
+def test_stopped_refresh_leaves_previous_tables_and_rerun_recovers(spark, scratch, monkeypatch):
+    from tillflow.plans import medallion
+    from tillflow.sources import catalog
+
+    d = data_dir("sf0.001")
+    n = order_lines(spark, d).count()
+    jobs.silver_clean(spark, d, root=scratch)
+    before = spark.table("sales_silver.tb_amz_sales_report").count()
+    calls = {"n": 0}
+    real = catalog.register_table
+
+    def stop_on_third(*a, **k):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped mid-publish")
+        return real(*a, **k)
+
+    monkeypatch.setattr(medallion, "replace_table", lambda *a, **k: _replace_with(stop_on_third, *a, **k))
+    with pytest.raises(RuntimeError):
+        jobs.gold_publish(spark, d, root=scratch)
+    monkeypatch.undo()
+    assert spark.table("sales_silver.tb_amz_sales_report").count() == before == n
+    out = jobs.gold_publish(spark, d, root=scratch).collect()
+    assert {r["rows"] for r in out} == {n}
+
+
+def _replace_with(register, spark, df, namespace, table, root, run_id=None, fmt="parquet", expected=None,
+                  comments=None, allow_empty=False):
+    location = f"{root}/{namespace}/{table}/v-{run_id}-{table}"
+    df.write.format(fmt).mode("errorifexists").save(location)
+    register(spark, namespace, table, df.schema, location, fmt, comments)
+    return location
