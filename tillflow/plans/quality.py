@@ -100,30 +100,35 @@ def city_name_variants(raw: DataFrame) -> DataFrame:
 def load_audit_by_file(listing: DataFrame, raw: DataFrame, late_days: int = 7) -> DataFrame:
     """Per sales batch: rows, distinct lines, exact repeats, restatements and late lines.
 
-    One shuffle on ``index`` finds each line's first landing; one on the
-    whole row counts exact repeats; both meet per file, and the listing (one
-    row per file) is joined last so that batches without rows still appear.
+    Everything is a partially aggregated ``groupBy``: rows collapse to one
+    per (file, line id) before any shuffle, and each line's first landing is
+    a per-id minimum, so no task ever holds all rows of a hot line id or
+    file.  The listing (one row per file) is joined last so that batches
+    without rows still appear.
     """
-    first = Window.partitionBy("index")
-    rows = raw.withColumn("_first", F.min("landed_at").over(first))
-    mod = listing.select(F.col("path").alias("source_file"), F.col("modified_at").alias("_mod"))
-    rows = rows.join(mod, "source_file", "left")
+    mod = listing.select(F.col("path").alias("source_file"), utc_date("modified_at").alias("_mod_day"))
     order_date = parse_date("Date")
-    late = order_date.isNotNull() & (order_date < F.date_sub(utc_date("_mod"), late_days))
-    per_file = rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("index").alias("distinct_lines"),
-        F.count_distinct(F.when(F.col("_first") < F.col("landed_at"), F.col("index"))).alias("restated_lines"),
-        F.count_distinct(F.when(late, F.col("index"))).alias("late_lines"))
+    per_line = (raw.join(mod, "source_file", "left")
+                .groupBy("source_file", "index")
+                .agg(F.count(F.lit(1)).alias("_n"), F.max("landed_at").alias("_landed"),
+                     F.max(order_date.isNotNull() & (order_date < F.date_sub("_mod_day", late_days))).alias("_late")))
+    first = raw.groupBy(F.col("index").alias("_ix")).agg(F.min("landed_at").alias("_first"))
+    lines = per_line.join(first, per_line["index"] == first["_ix"], "inner")
+    per_file = lines.groupBy("source_file").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count_if(F.col("_first") < F.col("_landed")).alias("restated_lines"),
+        F.count_if(F.coalesce("_late", F.lit(False))).alias("late_lines"))
     distinct_rows = (raw.groupBy(*raw.columns).agg(F.lit(1).alias("_one"))
-                     .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct_rows")))
+                     .groupBy(F.col("source_file").alias("_sf")).agg(F.count(F.lit(1)).alias("_distinct_rows")))
     batches = listing.where(F.col("path").startswith(SALES_BATCH_PREFIX) & F.col("path").endswith(".csv"))
     j = (batches.join(per_file, batches["path"] == per_file["source_file"], "left")
-         .join(distinct_rows.withColumnRenamed("source_file", "_sf"), F.col("path") == F.col("_sf"), "left"))
+         .join(distinct_rows, F.col("path") == F.col("_sf"), "left"))
     z = F.lit(0).cast("bigint")
     return (j.select("path", F.col("size_bytes").cast("bigint").alias("size_bytes"), "modified_at",
-                     F.coalesce("rows", z).alias("rows"), F.coalesce("distinct_lines", z).alias("distinct_lines"),
-                     F.coalesce(F.col("rows") - F.col("_distinct_rows"), z).alias("exact_repeats"),
+                     F.coalesce(F.col("rows").cast("bigint"), z).alias("rows"),
+                     F.coalesce("distinct_lines", z).alias("distinct_lines"),
+                     F.coalesce(F.col("rows") - F.col("_distinct_rows"), z).cast("bigint").alias("exact_repeats"),
                      F.coalesce("restated_lines", z).alias("restated_lines"),
                      F.coalesce("late_lines", z).alias("late_lines"))
             .orderBy("modified_at", "path"))
