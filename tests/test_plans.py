@@ -39,3 +39,17 @@ def test_scan_reads_only_needed_columns(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "promotion_ids" not in plan and "ship_postal_code" not in plan
+
+
+@pytest.mark.parametrize("name", ["sales_by_category", "sales_by_segment", "true_sales_by_product",
+                                  "data_quality_profile", "order_summary", "sku_price_history"])
+def test_same_results_with_ansi_on_and_off(spark, name):
+    d = data_dir("odd")
+    results = []
+    for ansi in ["true", "false"]:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(sorted(getattr(jobs, name)(spark, d).collect(), key=str))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]

@@ -100,3 +100,12 @@ def _replace_with(register, spark, df, namespace, table, root, run_id=None, fmt=
     df.write.format(fmt).mode("errorifexists").save(location)
     register(spark, namespace, table, df.schema, location, fmt, comments)
     return location
+
+
+def test_dedup_records_dropped_copies(spark, scratch):
+    d = data_dir("odd")
+    raw = order_lines(spark, d)
+    out = jobs.deduplicate_exact_rows(spark, d, root=scratch)
+    rec = spark.table("sales_bronze.tb_amz_sales_report_dropped_copies")
+    assert rec.agg(F.sum("dropped_copies")).first()[0] == raw.count() - out.count()
+    assert rec.agg(F.sum("rows")).first()[0] == raw.count()

@@ -9,7 +9,10 @@ and returns a lazy DataFrame.  Jobs that store tables write under
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import versions
 from tillflow.operators.graph import ensure_checkpoint_dir
@@ -18,6 +21,8 @@ from tillflow.sources.catalog import replace_table, storage_root
 from tillflow.sources.landing import landing_manifest as _manifest
 from tillflow.sources.tables import order_lines, read_input
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- landing and layers
 
 
@@ -60,9 +65,17 @@ def latest_line_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.latest_line_version(order_lines(spark, tables_dir))
 
 
-def deduplicate_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed feed without exact repeated rows."""
-    return versions.deduplicate_exact_rows(order_lines(spark, tables_dir))
+def deduplicate_exact_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The landed feed without exact repeated rows.
+
+    The number of copies dropped per landing batch is recorded in
+    ``sales_bronze.tb_amz_sales_report_dropped_copies`` before the
+    deduplicated rows are returned.
+    """
+    raw = order_lines(spark, tables_dir)
+    replace_table(spark, versions.dropped_copies_by_file(raw), "sales_bronze",
+                  "tb_amz_sales_report_dropped_copies", storage_root(spark, root), allow_empty=True)
+    return versions.deduplicate_exact_rows(raw)
 
 
 def dropped_copies_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,8 +151,12 @@ def sku_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- side sheets
 
 def expense_sheet_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed receipt and expense entries of the cash sheet."""
-    return sheets.expense_sheet_clean(read_input(spark, tables_dir, "expense_sheet_raw"))
+    """Typed receipt and expense entries of the cash sheet; a totals mismatch is logged as a warning."""
+    raw = read_input(spark, tables_dir, "expense_sheet_raw")
+    bad = sheets.expense_totals_check(raw).where(~F.col("matches")).collect()
+    if bad:
+        log.warning("cash sheet totals disagree with its Total row: %s", [r.asDict() for r in bad])
+    return sheets.expense_sheet_clean(raw)
 
 
 def expense_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
