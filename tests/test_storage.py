@@ -7,7 +7,14 @@ from tests.conftest import data_dir
 from tillflow.plans import jobs, upsert
 from tillflow.plans.silver import to_silver
 from tillflow.operators.versions import latest_line_version
-from tillflow.sources.catalog import EmptyLoadError, current_export, parquet_export, replace_table
+from tillflow.sources.catalog import (
+    EmptyLoadError,
+    current_export,
+    parquet_export,
+    path_scan,
+    replace_table,
+    table_scan,
+)
 from tillflow.sources.tables import order_lines
 
 
@@ -29,6 +36,9 @@ def test_exports_replace(spark, scratch):
     p = parquet_export(df.where("k = 1"), scratch, "x")
     assert current_export(spark, scratch, "x") == p or current_export(spark, scratch, "x").endswith(p.split("/")[-1])
     assert spark.read.parquet(current_export(spark, scratch, "x")).count() == 1
+    assert path_scan(spark, current_export(spark, scratch, "x")).count() == 1
+    replace_table(spark, df, "t_ns", "t_scan", scratch)
+    assert table_scan(spark, "t_ns.t_scan").count() == 2
 
 
 def test_gold_publish_counts(spark, scratch):

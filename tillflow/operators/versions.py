@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.schemas import LANDED_SCHEMA
 
 
 def latest_line_version(raw: DataFrame, key: str = "index") -> DataFrame:
@@ -44,7 +43,3 @@ def dropped_copies_by_file(raw: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("_n")).alias("rows"),
                  F.sum(F.col("_n") - 1).alias("dropped_copies"))
             .select("source_file", "rows", "dropped_copies"))
-
-
-def landed_columns() -> list[str]:
-    return [f.name for f in LANDED_SCHEMA.fields]

@@ -20,7 +20,7 @@ from tillflow.functions.cleaning import (
     upper_text,
 )
 from tillflow.operators.versions import latest_line_version
-from tillflow.schemas import GOLD_TABLES, SILVER_COLUMNS
+from tillflow.schemas import GOLD_TABLES
 
 
 def silver_columns(state_recodes: dict[str, str] | None = None) -> list:
@@ -74,7 +74,3 @@ def current_silver(raw: DataFrame,
 def gold_projection(silver: DataFrame, table: str) -> DataFrame:
     """One of the five gold tables: a bare projection of silver, not deduplicated."""
     return silver.select(*[F.col(src).alias(dst) for dst, src in GOLD_TABLES[table]])
-
-
-def silver_only(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)
