@@ -67,18 +67,44 @@ def check_schema(df: DataFrame, expected: StructType | None) -> None:
         raise ValueError(f"schema mismatch: got {got}, expected {want}")
 
 
+def committed_version(spark: SparkSession, base: str, key: str) -> str | None:
+    """A committed version folder ``<base>/v-<key>-*`` (one holding ``_SUCCESS``), if any."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if (st.isDirectory() and name.startswith(f"v-{key}-")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            return st.getPath().toString()
+    return None
+
+
 def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str,
                   run_id: str | None = None, fmt: str = "parquet", expected: StructType | None = None,
-                  comments: dict[str, str] | None = None, allow_empty: bool = False) -> str:
+                  comments: dict[str, str] | None = None, allow_empty: bool = False,
+                  reuse_key: str | None = None) -> str:
     """Replace all rows of a catalog table with ``df``; returns the new version's location.
 
     The rows are written to ``<root>/<namespace>/<table>/v-<run_id>``; the row
     count is read back from the committed files (Parquet footers only), and an
     empty result raises ``EmptyLoadError`` without touching the catalog entry.
+    With ``reuse_key`` (a fingerprint of the input) a committed version built
+    from the same input is re-registered instead of being written again, so a
+    restarted run resumes; a partial folder of a stopped attempt is ignored.
     """
     check_schema(df, expected)
+    base = f"{root}/{namespace}/{table}"
+    if reuse_key:
+        done = committed_version(spark, base, reuse_key)
+        if done is not None:
+            register_table(spark, namespace, table, df.schema, done, fmt, comments)
+            return done
+        run_id = f"{reuse_key}-{uuid.uuid4().hex[:8]}"
     run_id = run_id or new_run_id()
-    location = f"{root}/{namespace}/{table}/v-{run_id}"
+    location = f"{base}/v-{run_id}"
     df.write.format(fmt).mode("errorifexists").save(location)
     written = spark.read.format(fmt).load(location)
     if not allow_empty and written.limit(1).count() == 0:
@@ -87,12 +113,19 @@ def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str
     return location
 
 
-def parquet_export(df: DataFrame, root: str, name: str, run_id: str | None = None) -> str:
+def parquet_export(df: DataFrame, root: str, name: str, run_id: str | None = None,
+                   reuse_key: str | None = None) -> str:
     """Write a plain Parquet copy under ``<root>/exports/<name>/v-<run_id>`` and return its path.
 
     ``current_export`` finds the newest committed copy, so a rerun replaces
-    what readers see without deleting the previous files.
+    what readers see without deleting the previous files.  With ``reuse_key``
+    a committed copy of the same input is returned instead of written again.
     """
+    if reuse_key:
+        done = committed_version(df.sparkSession, f"{root}/exports/{name}", reuse_key)
+        if done is not None:
+            return done
+        run_id = f"{reuse_key}-{uuid.uuid4().hex[:8]}"
     run_id = run_id or new_run_id()
     path = f"{root}/exports/{name}/v-{run_id}"
     df.write.mode("errorifexists").parquet(path)
