@@ -33,51 +33,67 @@ def known_country(shipments: DataFrame) -> DataFrame:
     return shipments.where(F.col("Ship_Country") != "N/A")
 
 
+def _product_sums() -> dict[str, F.Column]:
+    return {"q": F.col("Quantity").cast("bigint"), "a": exact_money("Amount")}
+
+
+def _revenue_sums() -> dict[str, F.Column]:
+    return {"a": exact_money("Amount")}
+
+
+def _product_report(t: DataFrame) -> DataFrame:
+    return (t.select("SKU", "Style", "Category", F.col("q").alias("Total_Quantity_Sold"),
+                     to_decimal("a").alias("Total_Revenue"), to_usd("a").alias("Total_Revenue_Dolar"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("SKU").asc_nulls_first(),
+                     F.col("Style").asc_nulls_first(), F.col("Category").asc_nulls_first()))
+
+
+def _category_report(t: DataFrame) -> DataFrame:
+    rounded = F.round(F.col("a"), 2)
+    return (t.select("Category", F.col("q").alias("Total_Quantity_Sold"),
+                     rounded.cast("double").alias("Total_Revenue"), to_usd(rounded).alias("Total_Revenue_Dolar"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Category").asc_nulls_first()))
+
+
+def _region_report(t: DataFrame) -> DataFrame:
+    return t.orderBy(F.col("Total_Shipments").desc(), F.col("Ship_Country").asc_nulls_first(),
+                     F.col("Ship_State").asc_nulls_first(), F.col("Ship_Status").asc_nulls_first())
+
+
+def _segment_report(t: DataFrame, dollars_from_rounded: bool) -> DataFrame:
+    rounded = F.round(F.col("a"), 2)
+    dollars = to_usd(rounded) if dollars_from_rounded else to_usd("a")
+    return (t.select(segment_label("B2B").alias("B2B_BC2"), "Total_Orders",
+                     rounded.cast("double").alias("Total_Revenue"), dollars.alias("Total_Revenue_Dolar"),
+                     F.col("B2B").alias("_flag"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
+            .drop("_flag"))
+
+
+def _state_report(t: DataFrame) -> DataFrame:
+    return (t.select("Ship_State", "Total_Orders", round_money("a").alias("Total_Revenue"))
+            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Ship_State").asc_nulls_first()))
+
+
 def sales_by_product(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Units and revenue of sold lines per SKU, style and category, with fan-out."""
-    t = fanout_join_totals(
-        sold(fact), items, "SKU", ["SKU", "Style", "Category"],
-        {"q": F.col("Quantity").cast("bigint"), "a": exact_money("Amount")},
-    )
-    return (t.select(
-        "SKU", "Style", "Category",
-        F.col("q").alias("Total_Quantity_Sold"),
-        to_decimal("a").alias("Total_Revenue"),
-        to_usd("a").alias("Total_Revenue_Dolar"))
-        .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("SKU").asc_nulls_first(),
-                 F.col("Style").asc_nulls_first(), F.col("Category").asc_nulls_first()))
+    return _product_report(fanout_join_totals(sold(fact), items, "SKU", ["SKU", "Style", "Category"], _product_sums()))
 
 
 def sales_by_category(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Units and revenue of sold lines per category, with fan-out; dollars from the rounded total."""
-    t = fanout_join_totals(
-        sold(fact), items, "SKU", ["Category"],
-        {"q": F.col("Quantity").cast("bigint"), "a": exact_money("Amount")},
-    )
-    rounded = F.round(F.col("a"), 2)
-    return (t.select(
-        "Category",
-        F.col("q").alias("Total_Quantity_Sold"),
-        rounded.cast("double").alias("Total_Revenue"),
-        to_usd(rounded).alias("Total_Revenue_Dolar"))
-        .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Category").asc_nulls_first()))
+    return _category_report(fanout_join_totals(sold(fact), items, "SKU", ["Category"], _product_sums()))
 
 
 def shipments_by_region(fact: DataFrame, shipments: DataFrame) -> DataFrame:
     """Joined rows per known country, state and service level (no quantity filter)."""
-    t = fanout_join_totals(
-        fact, known_country(shipments), "Order_ID",
-        ["Ship_Country", "Ship_State", "Ship_Status"], {}, pair_count="Total_Shipments",
-    )
-    return t.orderBy(F.col("Total_Shipments").desc(), F.col("Ship_Country").asc_nulls_first(),
-                     F.col("Ship_State").asc_nulls_first(), F.col("Ship_Status").asc_nulls_first())
+    return _region_report(fanout_join_totals(
+        fact, known_country(shipments), "Order_ID", ["Ship_Country", "Ship_State", "Ship_Status"], {},
+        pair_count="Total_Shipments"))
 
 
 def _segment_totals(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    return fanout_join_totals(
-        sold(fact), orders, "Order_ID", ["B2B"], {"a": exact_money("Amount")},
-        distinct_keys="Total_Orders",
-    )
+    return fanout_join_totals(sold(fact), orders, "Order_ID", ["B2B"], _revenue_sums(), distinct_keys="Total_Orders")
 
 
 def sales_by_segment(fact: DataFrame, orders: DataFrame) -> DataFrame:
@@ -86,35 +102,18 @@ def sales_by_segment(fact: DataFrame, orders: DataFrame) -> DataFrame:
     Groups are the raw flag values, so 'True', 'TRUE' and NULL are separate
     rows that all carry the label 'B2B'.  Dollars come from the rounded total.
     """
-    t = _segment_totals(fact, orders)
-    rounded = F.round(F.col("a"), 2)
-    return (t.select(
-        segment_label("B2B").alias("B2B_BC2"), "Total_Orders",
-        rounded.cast("double").alias("Total_Revenue"),
-        to_usd(rounded).alias("Total_Revenue_Dolar"), F.col("B2B").alias("_flag"))
-        .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
-        .drop("_flag"))
+    return _segment_report(_segment_totals(fact, orders), dollars_from_rounded=True)
 
 
 def segment_revenue_usd(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Chart data: the segment report with dollars from the unrounded revenue sum."""
-    t = _segment_totals(fact, orders)
-    return (t.select(
-        segment_label("B2B").alias("B2B_BC2"), "Total_Orders",
-        round_money("a").alias("Total_Revenue"),
-        to_usd("a").alias("Total_Revenue_Dolar"), F.col("B2B").alias("_flag"))
-        .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
-        .drop("_flag"))
+    return _segment_report(_segment_totals(fact, orders), dollars_from_rounded=False)
 
 
 def sales_by_state(fact: DataFrame, shipments: DataFrame) -> DataFrame:
     """Joined row count and revenue of sold lines per destination state, with fan-out."""
-    t = fanout_join_totals(
-        sold(fact), shipments, "Order_ID", ["Ship_State"], {"a": exact_money("Amount")},
-        pair_count="Total_Orders",
-    )
-    return (t.select("Ship_State", "Total_Orders", round_money("a").alias("Total_Revenue"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Ship_State").asc_nulls_first()))
+    return _state_report(fanout_join_totals(sold(fact), shipments, "Order_ID", ["Ship_State"], _revenue_sums(),
+                                            pair_count="Total_Orders"))
 
 
 def service_level_counts(shipments: DataFrame) -> DataFrame:
@@ -160,62 +159,42 @@ def gold_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
             for name in ("dim_orders", "dim_itens", "dim_shipments", "dim_delivery", "fact_transactions")}
 
 
-def _product_totals(silver: DataFrame, groups: list[str]) -> DataFrame:
-    return fanout_self_totals(silver, "SKU", groups, F.col("Quantity") > 0, None,
-                              {"q": F.col("Quantity").cast("bigint"), "a": exact_money("Amount")})
+def _sold_where() -> F.Column:
+    return F.col("Quantity") > 0
 
 
 def sales_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _product_totals(_silver(spark, tables_dir), ["SKU", "Style", "Category"])
-    return (t.select("SKU", "Style", "Category", F.col("q").alias("Total_Quantity_Sold"),
-                     to_decimal("a").alias("Total_Revenue"), to_usd("a").alias("Total_Revenue_Dolar"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("SKU").asc_nulls_first(),
-                     F.col("Style").asc_nulls_first(), F.col("Category").asc_nulls_first()))
+    return _product_report(fanout_self_totals(_silver(spark, tables_dir), "SKU", ["SKU", "Style", "Category"],
+                                              _sold_where(), None, _product_sums()))
 
 
 def sales_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _product_totals(_silver(spark, tables_dir), ["Category"])
-    rounded = F.round(F.col("a"), 2)
-    return (t.select("Category", F.col("q").alias("Total_Quantity_Sold"),
-                     rounded.cast("double").alias("Total_Revenue"), to_usd(rounded).alias("Total_Revenue_Dolar"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Category").asc_nulls_first()))
+    return _category_report(fanout_self_totals(_silver(spark, tables_dir), "SKU", ["Category"],
+                                               _sold_where(), None, _product_sums()))
 
 
 def shipments_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["Ship_Country", "Ship_State", "Ship_Status"],
-                           None, F.col("Ship_Country") != "N/A", {}, pair_count="Total_Shipments")
-    return t.orderBy(F.col("Total_Shipments").desc(), F.col("Ship_Country").asc_nulls_first(),
-                     F.col("Ship_State").asc_nulls_first(), F.col("Ship_Status").asc_nulls_first())
+    return _region_report(fanout_self_totals(
+        _silver(spark, tables_dir), "Order_ID", ["Ship_Country", "Ship_State", "Ship_Status"],
+        None, F.col("Ship_Country") != "N/A", {}, pair_count="Total_Shipments"))
 
 
 def _segment_self_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["B2B"], F.col("Quantity") > 0, None,
-                              {"a": exact_money("Amount")}, distinct_keys="Total_Orders")
+    return fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["B2B"], _sold_where(), None,
+                              _revenue_sums(), distinct_keys="Total_Orders")
 
 
 def sales_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _segment_self_totals(spark, tables_dir)
-    rounded = F.round(F.col("a"), 2)
-    return (t.select(segment_label("B2B").alias("B2B_BC2"), "Total_Orders",
-                     rounded.cast("double").alias("Total_Revenue"), to_usd(rounded).alias("Total_Revenue_Dolar"),
-                     F.col("B2B").alias("_flag"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
-            .drop("_flag"))
+    return _segment_report(_segment_self_totals(spark, tables_dir), dollars_from_rounded=True)
 
 
 def segment_revenue_usd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _segment_self_totals(spark, tables_dir)
-    return (t.select(segment_label("B2B").alias("B2B_BC2"), "Total_Orders", round_money("a").alias("Total_Revenue"),
-                     to_usd("a").alias("Total_Revenue_Dolar"), F.col("B2B").alias("_flag"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("_flag").asc_nulls_first())
-            .drop("_flag"))
+    return _segment_report(_segment_self_totals(spark, tables_dir), dollars_from_rounded=False)
 
 
 def sales_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["Ship_State"], F.col("Quantity") > 0, None,
-                           {"a": exact_money("Amount")}, pair_count="Total_Orders")
-    return (t.select("Ship_State", "Total_Orders", round_money("a").alias("Total_Revenue"))
-            .orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Ship_State").asc_nulls_first()))
+    return _state_report(fanout_self_totals(_silver(spark, tables_dir), "Order_ID", ["Ship_State"], _sold_where(),
+                                            None, _revenue_sums(), pair_count="Total_Orders"))
 
 
 def service_level_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
