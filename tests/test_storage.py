@@ -78,40 +78,30 @@ def test_setup_creates_typed_empty_tables_with_comments(spark, scratch):
     assert setup_layer_tables(spark, scratch) == names
 
 
-def test_stopped_refresh_leaves_previous_tables_and_rerun_recovers(spark, scratch, monkeypatch):
+def test_stopped_publish_leaves_tables_readable_and_rerun_recovers(spark, scratch, monkeypatch):
     from tillflow.plans import medallion
-    from tillflow.sources import catalog
 
     d = data_dir("sf0.001")
     n = order_lines(spark, d).count()
-    jobs.silver_clean(spark, d, root=scratch)
-    before = spark.table("sales_silver.tb_amz_sales_report").count()
+    real_export = medallion.parquet_export
     calls = {"n": 0}
-    real = catalog.register_table
 
     def stop_on_third(*a, **k):
         calls["n"] += 1
         if calls["n"] == 3:
             raise RuntimeError("stopped mid-publish")
-        return real(*a, **k)
-
-    monkeypatch.setattr(medallion, "replace_table", lambda *a, **k: _replace_with(stop_on_third, *a, **k))
-    with pytest.raises(RuntimeError):
-        jobs.gold_publish(spark, d, root=scratch)
-    monkeypatch.undo()
-    assert spark.table("sales_silver.tb_amz_sales_report").count() == before == n
+        return real_export(*a, **k)
+
+    with monkeypatch.context() as m:
+        m.setattr(medallion, "parquet_export", stop_on_third)
+        with pytest.raises(RuntimeError):
+            jobs.gold_publish(spark, d, root=scratch)
+    assert spark.table("sales_silver.tb_amz_sales_report").count() == n
+    assert spark.table("sales_gold.dim_orders").count() == n
     out = jobs.gold_publish(spark, d, root=scratch).collect()
     assert {r["rows"] for r in out} == {n}
 
 
-def _replace_with(register, spark, df, namespace, table, root, run_id=None, fmt="parquet", expected=None,
-                  comments=None, allow_empty=False):
-    location = f"{root}/{namespace}/{table}/v-{run_id}-{table}"
-    df.write.format(fmt).mode("errorifexists").save(location)
-    register(spark, namespace, table, df.schema, location, fmt, comments)
-    return location
-
-
 def test_dedup_records_dropped_copies(spark, scratch):
     d = data_dir("odd")
     raw = order_lines(spark, d)
