@@ -9,6 +9,7 @@ and returns a lazy DataFrame.  Jobs that store tables write under
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,14 @@ gold_publish = medallion.gold_publish_job
 
 
 def silver_merge_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Merge every landed batch into the id-keyed silver table; newest version wins."""
-    store = f"{storage_root(spark, root)}/sales_silver/merged"
+    """Merge every landed batch into the id-keyed silver table; newest version wins.
+
+    The merged table is kept per input feed (keyed by a hash of its
+    location), so reruns over the same feed apply only new batches and a
+    different feed never merges into another feed's lines.
+    """
+    feed = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    store = f"{storage_root(spark, root)}/sales_silver/merged/feed-{feed}"
     return upsert.merge_batches(spark, order_lines(spark, tables_dir), store)
 
 
