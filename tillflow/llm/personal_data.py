@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,3 +135,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(searched, f"id {kind}, spans array<struct<kind:string,start:bigint,end:bigint>>, masked string")
             .withColumnRenamed("id", id_col))
+
+
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with personal data in its texts replaced by the name of its kind; null texts and all other columns stay."""
+    @F.pandas_udf("string")
+    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        anchors = _anchors()
+        for texts in batches:
+            yield texts.map(lambda x: mask(x, find_spans(x, anchors)) if x else x)
+
+    return docs.withColumn(text_col, masked(text_col))
