@@ -1,10 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id and repeatedly
-takes the smallest label among itself and its neighbours until nothing
-changes.  Each round is one join and one aggregation; the lineage is cut
-with ``checkpoint()`` into the session's checkpoint folder
-(``spark.checkpoint.dir``), so long chains do not grow the plan.
+Edges are rewired in alternating star steps: every vertex points its larger
+neighbours, and then its smaller ones, at the smallest vertex it knows.  The
+graph shrinks to one star per component within a number of rounds that grows
+with the logarithm of its size, so long chains are no worse than dense
+clusters, and the rounds go on until an edge list repeats itself.  Lineage is
+cut with ``checkpoint()`` into the session's checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -28,24 +30,39 @@ def ensure_checkpoint_dir(spark, fallback: str) -> str:
     return chosen
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(v, component) with component = the smallest vertex id of its component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every vertex links its larger neighbours to the smallest of itself and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
-    ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst``.  Inputs
-    and every round's labels are checkpointed (reliably, to the checkpoint
-    folder), so a round reads only the previous round's labels and the
-    edge list, never the whole upstream plan again.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every vertex links itself and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    moved = down.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
+
+
+def component_of(edges: DataFrame) -> DataFrame:
+    """(v, component) for every vertex with an edge to another: the smallest vertex of its component.
+
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type; loops and null ends are passed over.
     """
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .distinct()).checkpoint()
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("v", "b"), "b").select(F.col("a").alias("v"), "label")
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+    now = edges.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        now = _small_star(_large_star(now)).checkpoint()
+    return (now.select(F.col("a").alias("v"), F.col("b").alias("component"))
+            .unionByName(now.select(F.col("b").alias("v"), F.col("b").alias("component"))).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(v, component) for every vertex ``v``; one without an edge is its own component."""
+    linked = component_of(edges)
+    return vertices.select("v").join(linked, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
