@@ -36,7 +36,7 @@ DOUBT = 1.5
 
 _TRIPLES, _DIM, _STATE = 1 << 12, 8, 8
 _BLOCK = 2048
-FIRST_PASSES = 2
+FIRST_PASSES, FIRST_STEPS = 2, 400
 
 
 class Windows(NamedTuple):
@@ -212,11 +212,11 @@ def frequent_words(w: Windows) -> np.ndarray:
     return np.sort(w.word[ranked[texts[ranked] >= max(3, KNOWN_FROM * (w.text.max() + 1))]])
 
 
-def fit_network(w: Windows, labels: np.ndarray, passes: int = 12, rate: float = 0.01, decay: float = 1e-3, seed: int = 0) -> Network:
+def fit_network(w: Windows, labels: np.ndarray, passes: int = 10, rate: float = 0.01, decay: float = 1e-3, seed: int = 0) -> Network:
     """Trains on windows under their text's label first, and then on the most toxic window of each text.
 
-    In the second part, texts labelled toxic of which no window looks so by then are left out: such labels are
-    mostly mistaken, and learning them by heart would make clean texts look toxic.
+    In the second part, texts labelled toxic of which no window looks so by then are left out, half of them at
+    most: such labels are often mistaken, and learning them by heart would make clean texts look toxic.
     """
     network, rng = Network(frequent_words(w), seed), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in network.p.items()}
@@ -225,17 +225,19 @@ def fit_network(w: Windows, labels: np.ndarray, passes: int = 12, rate: float =
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     counts = np.bincount(w.text, minlength=len(labels))
     step = 0
-    for turn in range(passes):
-        if turn < FIRST_PASSES:
+    first = max(FIRST_PASSES, FIRST_STEPS * 32 // min(len(w.text), 4 * len(labels)))
+    for turn in range(first + passes):
+        if turn < first:
             # a few windows of each text, so that long ones don't outweigh the rest
             chosen = np.flatnonzero(rng.random(len(w.text)) < 4 / np.maximum(counts[w.text], 4))
         else:
             logits = network.logits(w)
             order = np.lexsort((logits, w.text))
             chosen = order[np.flatnonzero(np.diff(w.text[order], append=-1))]
-            chosen = chosen[(labels[w.text[chosen]] == 0) | (logits[chosen] > DOUBT)]
+            toxic = labels[w.text[chosen]] == 1
+            chosen = chosen[~toxic | (logits[chosen] >= min(DOUBT, np.median(logits[chosen[toxic]])))]
         chosen = rng.permutation(chosen)
-        size = 256 if len(chosen) > 2048 else 32
+        size = 256 if len(chosen) > 8192 else 32
         for k in range(0, len(chosen), size):
             part, step = chosen[k:k + size], step + 1
             gradients = network.gradients(w.part(part), labels[w.text[part]], importance[w.text[part]])
