@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that contain a benchmark passage."""
-    return _without(docs, find_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id"))
+    return _without(docs, find_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), f"{tables_dir}/_checkpoints").select("doc_id"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -67,8 +67,11 @@ def test_merge_upsert_in_batches_equals_latest_versions(spark, scratch):
 
 
 def test_setup_creates_typed_empty_tables_with_comments(spark, scratch):
-    from tillflow.plans.medallion import setup_layer_tables
+    from tillflow.plans.medallion import setup_layer_tables, stored_tables
 
+    for namespace, table in stored_tables():  # other tests load them
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
     names = setup_layer_tables(spark, scratch)
     assert len(names) == 7
     assert spark.table("sales_gold.fact_transactions").count() == 0

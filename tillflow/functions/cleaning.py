@@ -21,9 +21,9 @@ STATE_RECODES = {
     "PB": "PUNJAB",
 }
 
-_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"
-_QUANTITY_SHAPE = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
-_AMOUNT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+_QUANTITY_SHAPE = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*\z"
+_AMOUNT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,8 +1,9 @@
 """Money arithmetic in exact decimals.
 
-Line amounts are stored as doubles in silver, but totals are summed as
-``decimal(18,2)`` so that they do not depend on the order in which partial
-sums meet across executors.
+Line amounts are stored as doubles in silver, but totals are summed as wide
+decimals, so that they do not depend on the order in which partial sums meet
+across executors, and are rounded to ``decimal(18,2)`` once, at the end.  A
+total too large for that is NULL and leaves other groups alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 USD_RATE = "83.9713"
 
 MONEY = "decimal(18,2)"
+ADDEND = "decimal(30,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -21,8 +23,8 @@ def _col(c: str | Column) -> Column:
 
 
 def exact_money(c: str | Column) -> Column:
-    """A double amount as an exact two-place decimal."""
-    return _col(c).cast(MONEY)
+    """A double amount as an exact decimal to be summed; NULL beyond its range."""
+    return _col(c).try_cast(ADDEND)
 
 
 def exact_sum(c: str | Column, where: Column | None = None) -> Column:
@@ -30,7 +32,7 @@ def exact_sum(c: str | Column, where: Column | None = None) -> Column:
     value = exact_money(c)
     if where is not None:
         value = F.when(where, value)
-    return F.sum(value)
+    return F.try_sum(value)
 
 
 def round_money(c: str | Column) -> Column:
@@ -40,9 +42,13 @@ def round_money(c: str | Column) -> Column:
 
 def to_decimal(c: str | Column) -> Column:
     """Round half-up to two places, as ``decimal(19,2)``."""
-    return F.round(_col(c).cast("decimal(38,2)"), 2).cast("decimal(19,2)")
+    return F.round(_col(c).try_cast("decimal(38,6)"), 2).try_cast("decimal(19,2)")
 
 
 def to_usd(c: str | Column, rate: str = USD_RATE) -> Column:
-    """Rupees to dollars at a fixed rate, rounded half-up to two places, as a double."""
-    return F.round(_col(c).cast("decimal(38,2)") / F.lit(rate).cast("decimal(10,4)"), 2).cast("double")
+    """Rupees (two places) to dollars at a fixed rate, rounded half-up to two places, as a double.
+
+    The rupees are held in so few digits that the quotient keeps 13 decimals, enough to round it only once.
+    """
+    rupees = F.round(_col(c).try_cast("decimal(38,6)"), 2).try_cast("decimal(22,2)")
+    return F.round(rupees / F.lit(rate).cast("decimal(10,4)"), 2).cast("double")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.word_arrays import hashes_at, word_hashes
+from tillflow.operators.graph import ensure_checkpoint_dir, settle
 
 #: Marked positions of the masks, each over SPAN words.
 MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7))
@@ -34,14 +35,15 @@ def _seeds(words: DataFrame, key: str) -> DataFrame:
     return each[0].unionByName(each[1])
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, fallback_dir: str, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item, start_word, equal_words, stretch_words): the best overlap of each document with each item it shares one with.
 
     Items of fewer words than the masks span can't be told from chance and overlap with nothing; nor do null or
     empty texts.  Rows with a null id are reported together under it, as are rows that repeat an id; other
-    columns are ignored.
+    columns are ignored.  ``fallback_dir`` takes checkpoints where the session names no folder for them.
     """
+    ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
     items = (benchmark.where(F.col(item_col).isNotNull())
              .select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
              .where(F.size("words") >= SPAN).distinct())
@@ -49,9 +51,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     seeds = _small(seeds, items.agg(F.sum(F.size("words"))).first()[0] or 0)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = texts.select("id", word_hashes(F.col("text")).alias("words"))
-    hits = (_seeds(words, "id").join(seeds, "seed")
+    hits = settle(_seeds(words, "id").join(seeds, "seed")
             .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.count("*").alias("n"))
-            .groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("hits"))).checkpoint()
+            .groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("hits")))
     found = (texts.join(_small(hits.withColumnRenamed("id", "hit_id"), hits.count()), F.col("id").eqNullSafe(F.col("hit_id")))
              .select("id", word_hashes(F.col("text")).alias("words"), "hits")
              .select("id", "words", F.inline("hits"))

@@ -79,7 +79,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark passages, with the item and the place of the best overlap."""
-    return find_overlaps(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return find_overlaps(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), f"{tables_dir}/_checkpoints")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

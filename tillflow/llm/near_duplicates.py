@@ -7,7 +7,7 @@ agree in a coordinate with the texts' weighted Jaccard similarity.  Only a
 few hundred darts count, however long the text is.
 
 Texts whose signatures agree in a whole band are candidates.  Within a band's
-group each text is compared with a common pivot instead of with every other,
+group each text is compared with a few common pivots instead of with every other,
 and only texts that this leaves in different classes are compared further, so
 a group of thousands of copies costs thousands of comparisons, not millions.
 Every link is checked on the texts themselves.
@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.texts import grams, runs, scramble, text_bytes, words
-from tillflow.operators.graph import component_of, ensure_checkpoint_dir
+from tillflow.operators.graph import component_of, ensure_checkpoint_dir, settle
 
 RUN = 5
 LEAST_SIMILARITY = 0.8
-#: At the least similarity a pair shares no band with a chance of 3 in 100,000.
-BANDS, ROWS = 20, 4
+#: At the least similarity a pair shares no band with a chance of 7 in 100,000.
+BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
+#: Texts of a band's group that the others are compared with in one turn.
+PIVOTS = 3
 
 
 def weighted_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,20 +136,21 @@ def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("content"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = rows.mapInArrow(_sketched, f"id {kind}, content binary, bands array<bigint>").checkpoint()
+    sketched = settle(rows.mapInArrow(_sketched, f"id {kind}, content binary, bands array<bigint>"))
     distinct = sketched.groupBy("content").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
 
     members = distinct.select("content", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = members.join(shared, "band").checkpoint()
+    members = settle(members.join(shared, "band"))
     wanted = members.select("content").distinct()
-    texts = rows.select("content", "text").join(wanted, "content", "left_semi").groupBy("content").agg(F.any_value("text").alias("text")).checkpoint()
+    texts = settle(rows.select("content", "text").join(wanted, "content", "left_semi")
+                   .groupBy("content").agg(F.any_value("text").alias("text")))
 
     def links(pairs: DataFrame) -> DataFrame:
         """All pairs, each with whether its texts are alike."""
         both = (pairs.join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b"))
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary, alike boolean").checkpoint()
+        return settle(both.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary, alike boolean"))
 
     def divided(classes: DataFrame | None) -> DataFrame:
         """Members of the bands that still hold several classes."""
@@ -163,14 +166,15 @@ def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id",
     tried, classes, turn = None, None, 0
     while True:
         open_bands = divided(classes)
-        pivots = open_bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)), "content", "class")).alias("pivot"))
+        drawn = [F.min(F.struct(F.xxhash64("content", F.lit(turn * PIVOTS + k)), "content", "class")) for k in range(PIVOTS)]
+        pivots = open_bands.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots")).select("band", F.explode("pivots").alias("pivot"))
         pairs = (open_bands.join(pivots, "band").where(F.col("class") != F.col("pivot.class"))
                  .select(*ordered("content", "pivot.content")).distinct())
         new = links(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = new if tried is None else tried.unionByName(new)
         if new.where("alike").isEmpty():
             break
-        classes, turn = component_of(tried.where("alike").select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint(), turn + 1
+        classes, turn = component_of(tried.where("alike").select(F.col("a").alias("src"), F.col("b").alias("dst"))), turn + 1
     # what no pivot has linked is compared in full, between classes only
     rest = divided(classes)
     others = rest.select("band", F.col("content").alias("other"), F.col("class").alias("other_class"))

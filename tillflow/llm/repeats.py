@@ -6,8 +6,8 @@ the same anchor form a block, so equal windows lie in blocks that share a
 gram, and blocks are some forty times fewer than windows.
 
 Of equal blocks, all but the earliest are repeats as they stand.  Where
-different blocks share a gram, as at the edges of a copied passage, their
-windows are compared one by one.  Groups are never gathered: each step keeps
+different blocks share a gram and half a window to one side of it, as at the
+edges of a copied passage, their windows are compared one by one.  Groups are never gathered: each step keeps
 the earliest member by an aggregate, and repeats within a task's own stretch
 of text are settled before anything is shuffled.
 """
@@ -17,11 +17,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.texts import runs, scramble, span_hashes, text_bytes
-from tillflow.operators.graph import ensure_checkpoint_dir
+from tillflow.operators.graph import ensure_checkpoint_dir, settle
 
 #: A repeat is at least this many bytes long.
 LENGTH = 100
@@ -30,10 +30,13 @@ _INDEX = np.uint64((1 << 28) - 1)
 
 
 def blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """(text, start in the text, windows, gram hash, block hash) of the blocks of a run of texts."""
+    """(text, start in the text, windows, hashes of the gram, the block, and the gram with what lies right and left of it).
+
+    One of the two sides lies within any window, so blocks that differ in both have no window in common.
+    """
     width = length - GRAM + 1
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(4))
     at = np.arange(len(data) - GRAM + 1)
     gram = span_hashes(data, at, at + GRAM)
     least, reach = (gram & ~_INDEX) | at.astype(np.uint64), 1
@@ -50,14 +53,17 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple
     total = np.concatenate([[0], np.cumsum(inside)])
     windows = np.diff(total[start], append=total[-1])
     whole = span_hashes(data, start, start + windows + length - 1)
-    return text[start], start - offsets[text[start]], windows, gram[anchor[start]], scramble(whole + (anchor[start] - start).astype(np.uint64))
+    text, anchor, side = text[start], anchor[start], (length - GRAM) // 2
+    right = span_hashes(data, anchor, np.minimum(anchor + GRAM + side, offsets[text + 1]))
+    left = span_hashes(data, np.maximum(anchor - side, offsets[text]), anchor + GRAM)
+    return text, start - offsets[text], windows, gram[anchor], scramble(whole + (anchor - start).astype(np.uint64)), right, left
 
 
 def _located(batches):
     """Blocks of all texts; one that repeats an earlier one of the same stretch is marked and given a gram of its own."""
     for batch in batches:
         for run in runs(batch):
-            text, at, windows, gram, block = blocks(*text_bytes(run.column("text")))
+            text, at, windows, gram, block, *sides = blocks(*text_bytes(run.column("text")))
             ids = run.column("id").take(pa.array(text))
             number = pc.fill_null(ids, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             order = np.lexsort((at, number, block))
@@ -66,7 +72,8 @@ def _located(batches):
             gram = np.where(repeated, scramble(number.view(np.uint64) * np.uint64(31) + at.astype(np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(at, pa.int64()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)),
-                 pa.array(block.view(np.int64)), pa.array(repeated)], ["id", "at", "windows", "gram", "block", "repeated"])
+                 pa.array(block.view(np.int64)), pa.array(repeated), *(pa.array(x.astype(np.uint32).view(np.int32)) for x in sides)],
+                ["id", "at", "windows", "gram", "block", "repeated", "right", "left"])
 
 
 def _windows(batches):
@@ -117,13 +124,17 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
     """
     ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    located = texts.mapInArrow(_located, "id bigint, at bigint, windows int, gram bigint, block bigint, repeated boolean")
-    same_gram, same_block = Window.partitionBy("gram"), Window.partitionBy("gram", "block").orderBy("id", "at")
-    ranked = (located.repartition("gram")
+    located = texts.mapInArrow(_located, "id bigint, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
+    same_block = Window.partitionBy("gram", "block").orderBy("id", "at")
+
+    def differ(side: str) -> Column:
+        return F.min("block").over(Window.partitionBy("gram", side)) != F.max("block").over(Window.partitionBy("gram", side))
+
+    ranked = settle(located.repartition("gram")
               .withColumn("before", F.lag(F.struct("id", "at")).over(same_block))
-              .withColumn("mixed", F.min("block").over(same_gram) != F.max("block").over(same_gram))
+              .withColumn("mixed", differ("right") | differ("left"))
               .withColumn("repeated", F.col("repeated") | F.col("before").isNotNull())
-              .where("repeated or mixed").select("id", "at", "windows", "repeated")).checkpoint()
+              .where("repeated or mixed").select("id", "at", "windows", "repeated"))
     repeats = ranked.where("repeated").select("id", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end")).alias("span"))
 
     unsettled = ranked.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("at", "windows")).alias("listed"))

@@ -30,6 +30,17 @@ def ensure_checkpoint_dir(spark, fallback: str) -> str:
     return chosen
 
 
+def settle(table: DataFrame) -> DataFrame:
+    """``table``, written to the checkpoint folder and read from there; the shuffle files behind it are released."""
+    conf, name = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return table.select("*").checkpoint()
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every vertex links its larger neighbours to the smallest of itself and its neighbours."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -50,14 +61,14 @@ def component_of(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; loops and null ends are passed over.
     """
-    now = edges.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct().checkpoint()
+    now = settle(edges.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct())
     before = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             break
         before = state
-        now = _small_star(_large_star(now)).checkpoint()
+        now = settle(_small_star(_large_star(now)))
     return (now.select(F.col("a").alias("v"), F.col("b").alias("component"))
             .unionByName(now.select(F.col("b").alias("v"), F.col("b").alias("component"))).distinct())
 

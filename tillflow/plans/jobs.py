@@ -188,14 +188,12 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, root: str | N
     root = storage_root(spark, root)
     raw = order_lines(spark, tables_dir)
     clean, quarantined = quality.split_quarantine(raw)
-    replace_table(spark, clean, "sales_silver", "tb_amz_sales_report_valid", root, allow_empty=True)
-    replace_table(spark, quarantined, "sales_silver", "tb_amz_sales_report_quarantine", root, allow_empty=True)
-    stored_clean = spark.table("sales_silver.tb_amz_sales_report_valid")
-    stored_bad = spark.table("sales_silver.tb_amz_sales_report_quarantine")
-    n_in, n_clean, n_bad = raw.count(), stored_clean.count(), stored_bad.count()
+    n_in, n_clean, n_bad = raw.count(), clean.count(), quarantined.count()
     if n_in != n_clean + n_bad:
         raise RuntimeError(f"quarantine split lost rows: {n_in} in, {n_clean} clean, {n_bad} quarantined")
-    return stored_bad
+    replace_table(spark, clean, "sales_silver", "tb_amz_sales_report_valid", root, allow_empty=True)
+    replace_table(spark, quarantined, "sales_silver", "tb_amz_sales_report_quarantine", root, allow_empty=True)
+    return spark.table("sales_silver.tb_amz_sales_report_quarantine")
 
 
 def state_spelling_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

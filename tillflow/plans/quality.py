@@ -79,7 +79,7 @@ def state_spelling_audit(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_distinct("Order_ID").alias("orders"))
     clean = recode_state(fill_text(upper_text("raw_state")))
     recoded = F.coalesce(clean != F.upper("raw_state"), F.lit(False))
-    code = F.coalesce(F.trim("raw_state").rlike("^[A-Za-z]{2}$"), F.lit(False))
+    code = F.coalesce(F.trim("raw_state").rlike(r"^[A-Za-z]{2}\z"), F.lit(False))
     return (g.select("raw_state", clean.alias("cleaned_state"), "lines", "orders",
                      recoded.alias("recoded"), code.alias("looks_like_code"))
             .orderBy(F.col("lines").desc(), F.col("raw_state").asc_nulls_first()))

@@ -30,7 +30,7 @@ def is_sold() -> F.Column:
 
 def revenue(where: F.Column | None = None) -> F.Column:
     """Exact decimal revenue, 0.00 when nothing is summed."""
-    return F.coalesce(exact_sum("Amount", where), zero_money()).cast(MONEY)
+    return F.coalesce(exact_sum("Amount", where), zero_money()).try_cast(MONEY)
 
 
 def units(where: F.Column | None = None) -> F.Column:
@@ -315,7 +315,7 @@ def postal_code_revenue(cur: DataFrame) -> DataFrame:
     code = F.regexp_replace(F.trim(F.col("Ship_Postal_Code")), r"\.0$", "")
     g = (cur.where(is_sold() & (F.col("Ship_Postal_Code") != "N/A"))
          .withColumn("postal_code", code)
-         .where(F.col("postal_code").rlike("^[0-9]{6}$"))
+         .where(F.col("postal_code").rlike(r"^[0-9]{6}\z"))
          .groupBy("postal_code")
          .agg(F.count_distinct("Order_ID").alias("orders"), F.count(F.lit(1)).alias("lines"),
               revenue().alias("revenue")))
@@ -342,7 +342,7 @@ def sku_price_history(cur: DataFrame) -> DataFrame:
     Windows are partitioned by SKU over the daily series, one row per SKU and
     sales day, so even the hottest SKU's partition is bounded by its days.
     """
-    unit = F.round(exact_money("Amount") / F.col("Quantity"), 2).cast("decimal(12,2)")
+    unit = F.round(exact_money("Amount") / F.col("Quantity"), 2).try_cast("decimal(12,2)")
     daily = (cur.where(is_sold() & (F.col("Amount") > 0) & F.col("Order_Date").isNotNull())
              .groupBy("SKU", "Order_Date").agg(F.min(unit).alias("unit_price")))
     by_sku = Window.partitionBy("SKU").orderBy("Order_Date")

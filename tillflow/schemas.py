@@ -92,6 +92,22 @@ GOLD_COMMENTS = {
     "Price": "Unit price of the line",
     "Amount": "Line amount in rupees",
     "Quantity": "Units on the line",
+    "Order_Date": "Day the order was placed",
+    "Order_Status": "Status of the whole order",
+    "Fulfilment": "Who ships the order: the marketplace or the merchant",
+    "Sales_Channel": "Channel the order came through",
+    "B2B": "Whether a business placed the order",
+    "Currency": "Currency of the line amount",
+    "Style": "Design code that the item belongs to",
+    "Category": "Kind of garment",
+    "Size": "Garment size",
+    "ASIN": "Marketplace listing code",
+    "Ship_Status": "Service level of the delivery",
+    "Ship_City": "Destination city",
+    "Ship_State": "Destination state, with codes written out",
+    "Ship_Postal_Code": "Destination postal code",
+    "Ship_Country": "Destination country code",
+    "Delivery_Status": "Status that the courier reports for the line",
 }
 
 BRONZE_TABLE = ("sales_bronze", "tb_amz_sales_report")

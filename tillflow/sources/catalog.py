@@ -44,14 +44,24 @@ def _ddl_columns(schema: StructType, comments: dict[str, str] | None) -> str:
     return ", ".join(parts)
 
 
+def _described(schema: StructType, comments: dict[str, str] | None = None) -> list[tuple]:
+    return [(f.name, f.dataType.simpleString(), f.metadata.get("comment") or (comments or {}).get(f.name)) for f in schema.fields]
+
+
 def register_table(spark: SparkSession, namespace: str, table: str, schema: StructType, location: str,
                    fmt: str = "parquet", comments: dict[str, str] | None = None) -> None:
     """Create the namespace if needed and (re)point ``namespace.table`` at ``location``.
 
-    Dropping an external table removes only its catalog entry, never its files.
+    A table that has the same columns is switched in one step, so readers find either version.  Only a change of
+    columns drops the entry first; dropping an external table never removes its files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
+    name = f"`{namespace}`.`{table}`"
+    if spark.catalog.tableExists(name) and _described(spark.table(name).schema) == _described(schema, comments):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE `{namespace}`.`{table}` ({_ddl_columns(schema, comments)}) "
               f"USING {fmt} LOCATION '{location}'")
     spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
@@ -82,6 +92,11 @@ def committed_version(spark: SparkSession, base: str, key: str) -> str | None:
     return None
 
 
+def _require_rows(spark: SparkSession, location: str, fmt: str, name: str, allow_empty: bool) -> None:
+    if not allow_empty and spark.read.format(fmt).load(location).isEmpty():
+        raise EmptyLoadError(f"{name}: load yielded zero rows; table left unchanged")
+
+
 def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str,
                   run_id: str | None = None, fmt: str = "parquet", expected: StructType | None = None,
                   comments: dict[str, str] | None = None, allow_empty: bool = False,
@@ -100,15 +115,14 @@ def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str
     if reuse_key:
         done = committed_version(spark, base, reuse_key)
         if done is not None:
+            _require_rows(spark, done, fmt, f"{namespace}.{table}", allow_empty)
             register_table(spark, namespace, table, df.schema, done, fmt, comments)
             return done
         run_id = f"{reuse_key}-{uuid.uuid4().hex[:8]}"
     run_id = run_id or new_run_id()
     location = f"{base}/v-{run_id}"
     df.write.format(fmt).mode("errorifexists").save(location)
-    written = spark.read.format(fmt).load(location)
-    if not allow_empty and written.limit(1).count() == 0:
-        raise EmptyLoadError(f"{namespace}.{table}: load yielded zero rows; table left unchanged")
+    _require_rows(spark, location, fmt, f"{namespace}.{table}", allow_empty)
     register_table(spark, namespace, table, df.schema, location, fmt, comments)
     return location
 
@@ -117,34 +131,40 @@ def parquet_export(df: DataFrame, root: str, name: str, run_id: str | None = Non
                    reuse_key: str | None = None) -> str:
     """Write a plain Parquet copy under ``<root>/exports/<name>/v-<run_id>`` and return its path.
 
-    ``current_export`` finds the newest committed copy, so a rerun replaces
-    what readers see without deleting the previous files.  With ``reuse_key``
+    The copy is then recorded as the current one, which ``current_export``
+    returns, so a rerun replaces what readers see without deleting files.  With ``reuse_key``
     a committed copy of the same input is returned instead of written again.
     """
     if reuse_key:
         done = committed_version(df.sparkSession, f"{root}/exports/{name}", reuse_key)
         if done is not None:
+            _record_export(df.sparkSession, root, name, done)
             return done
         run_id = f"{reuse_key}-{uuid.uuid4().hex[:8]}"
     run_id = run_id or new_run_id()
     path = f"{root}/exports/{name}/v-{run_id}"
     df.write.mode("errorifexists").parquet(path)
+    _record_export(df.sparkSession, root, name, path)
     return path
 
 
+def _record_export(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Leaves an empty file named by the time and the version; the last one names the current version."""
+    jvm = spark.sparkContext._jvm
+    entry = jvm.org.apache.hadoop.fs.Path(f"{root}/exports/{name}/_current/{new_run_id()}@{path.rstrip('/').rsplit('/', 1)[-1]}")
+    entry.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(entry).close()
+
+
 def current_export(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest committed export of ``name`` (a ``_SUCCESS`` marker is present)."""
+    """Path of the export of ``name`` that was published last."""
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/exports/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
+    base = f"{root}/exports/{name}"
+    record = jvm.org.apache.hadoop.fs.Path(f"{base}/_current")
+    fs = record.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(record):
         return None
-    versions = sorted(
-        (st.getPath().toString() for st in fs.listStatus(base)
-         if st.isDirectory() and st.getPath().getName().startswith("v-")
-         and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))),
-    )
-    return versions[-1] if versions else None
+    entries = sorted(st.getPath().getName() for st in fs.listStatus(record))
+    return f"{base}/{entries[-1].split('@', 1)[1]}" if entries else None
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Keyed snapshots written by ``foreachBatch``, safe across stops and restarts.
 
-Plain Parquet has no MERGE, so an upserted sink is kept as a sequence of
-complete versions: micro-batch ``N`` writes ``<base>/v-<N>-<suffix>`` and its
-``_SUCCESS`` marker is the commit.  Readers take the committed version with
-the highest batch id.  A micro-batch replayed after a restart sees that its
+Plain Parquet has no MERGE, so an upserted sink is kept as a log of changes:
+micro-batch ``N`` writes only its own rows to ``<base>/v-<N>-<suffix>`` and its
+``_SUCCESS`` marker is the commit.  Readers merge the changes since the last
+complete version, which every so many batches one writes instead.  A micro-batch replayed after a restart sees that its
 id is already committed and does nothing, so no change is applied twice.
 """
 
@@ -57,3 +57,28 @@ def commit(base: str, batch_id: int, parts: dict[str, DataFrame]) -> str:
     for name in names:
         parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
     return folder
+
+
+#: Every so many batches the changes are merged into a complete version.
+COMPACT_EVERY = 50
+
+
+def changes(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """Rows of the last complete version and of all changes committed after it."""
+    whole = committed_versions(spark, base, "whole")[-1:]
+    later = [v for v in committed_versions(spark, base, "change") if not whole or v[0] > whole[0][0]]
+    folders = [f"{folder}/whole" for _, folder in whole] + [f"{folder}/change" for _, folder in later]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def append(spark: SparkSession, base: str, batch_id: int, rows: DataFrame, schema: str, merge) -> None:
+    """Commit a batch's changes once; a batch that is committed already does nothing.
+
+    ``merge`` reduces rows of several batches to the current ones and is used when a complete version is due.
+    """
+    if batch_id <= max(latest(spark, base, "whole")[0], latest(spark, base, "change")[0]):
+        return
+    if (batch_id + 1) % COMPACT_EVERY:
+        commit(base, batch_id, {"change": rows})
+    else:
+        commit(base, batch_id, {"whole": merge(changes(spark, base, schema).unionByName(rows))})
