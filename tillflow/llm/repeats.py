@@ -7,9 +7,9 @@ gram, and blocks are some forty times fewer than windows.
 
 Of equal blocks, all but the earliest are repeats as they stand.  Where
 different blocks share a gram and half a window to one side of it, as at the
-edges of a copied passage, their windows are compared one by one.  Groups are never gathered: each step keeps
-the earliest member by an aggregate, and repeats within a task's own stretch
-of text are settled before anything is shuffled.
+edges of a copied passage, their windows are compared one by one.  Equal members are ordered by a sort that can
+spill, never gathered, and repeats within a task's own stretch of text are
+settled before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
 
     A byte goes if a string of LENGTH bytes over it also starts earlier: in a text of a smaller id, or in the same
     text before it.  What counts is the text as given, not what is left of it.  ``id`` is a whole number; a null
-    one comes before all others, and rows that share an id are taken as the same text, so neither is earlier.
+    one comes before all others, and of rows that share an id any may count as the earlier one.
     Null texts are empty; other columns are ignored.  ``fallback_dir`` takes checkpoints where the session names
     no folder for them.
     """
@@ -140,8 +140,8 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
     unsettled = ranked.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("at", "windows")).alias("listed"))
     windows = (texts.join(unsettled.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
                .select("id", "text", "listed").mapInArrow(_windows, "id bigint, at bigint, window bigint"))
-    earliest = windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = (windows.join(earliest, "window").where(~F.struct("id", "at").eqNullSafe(F.col("first")))
+    same_window = Window.partitionBy("window").orderBy("id", "at")
+    later = (windows.withColumn("before", F.lag("window").over(same_window)).where("before is not null")
              .select("id", F.struct(F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")).alias("span")))
     spans = repeats.unionByName(later).groupBy("id").agg(F.collect_list("span").alias("listed")).withColumnRenamed("id", "of")
     return (texts.join(spans, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "text", "listed")
