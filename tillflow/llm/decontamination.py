@@ -31,8 +31,9 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
 
 def _seeds(words: DataFrame, key: str) -> DataFrame:
     """(key, at, seed): one row per mask and position."""
-    each = [words.select(key, F.posexplode(hashes_at(F.col("words"), offsets, SPAN)).alias("at", "seed")) for offsets in MASKS]
-    return each[0].unionByName(each[1])
+    of_masks = F.flatten(F.array(*[hashes_at(F.col("words"), offsets, SPAN) for offsets in MASKS]))
+    each = words.select(key, (F.size("words") - SPAN + 1).alias("positions"), F.posexplode(of_masks).alias("nth", "seed"))
+    return each.select(key, (F.col("nth") % F.col("positions")).alias("at"), "seed")
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, fallback_dir: str, id_col: str = "doc_id", text_col: str = "text",
