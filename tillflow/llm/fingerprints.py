@@ -80,7 +80,8 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     chain = firsts.select("_first", F.lag("_of").over(Window.orderBy("_of")).alias("_before"))
     last_range = (high - low) // width
     chain = chain.select("_first", F.coalesce("_before", F.lit(last_range)).alias("_before"))
-    lent = (rows.join(chain, F.col(key) == F.col("_first")).dropDuplicates([key])
+    # there are at most four times the square root of the number of rows of them, two numbers each
+    lent = (rows.join(F.broadcast(chain), F.col(key) == F.col("_first")).dropDuplicates([key])
             .withColumn("_range", F.col("_before")).drop("_first", "_before").withColumn("_lent", F.lit(True)))
     both = keyed.withColumn("_lent", F.lit(False)).unionByName(lent)
     order = Window.partitionBy("_range").orderBy("_lent", key)
