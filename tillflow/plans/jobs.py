@@ -121,6 +121,7 @@ promotion_usage = _over_current(sales.promotion_usage)
 promo_vs_plain_by_category = _over_current(sales.promo_vs_plain_by_category)
 basket_size_distribution = _over_current(sales.basket_size_distribution)
 b2b_share_by_state = _over_current(sales.b2b_share_by_state)
+courier_status_by_state = _over_current(sales.courier_status_by_state)
 return_rate_by_category = _over_current(sales.return_rate_by_category)
 service_level_by_state_orders = _over_current(sales.service_level_by_state_orders)
 price_dispersion_by_sku = _over_current(sales.price_dispersion_by_sku)
@@ -221,6 +222,11 @@ def restated_status_transitions(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.restated_status_transitions(order_lines(spark, tables_dir))
 
 
+def order_restatement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long order lines stay provisional: days until their final status has landed."""
+    return quality.order_restatement_latency(order_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- estimates, baskets, anomalies
 
 approx_distinct_orders_by_state = _over_current(analytics.approx_distinct_orders_by_state)

@@ -164,3 +164,22 @@ def restated_status_transitions(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("index").alias("lines"))
             .orderBy(F.col("transitions").desc(), F.col("from_status").asc_nulls_first(),
                      F.col("to_status").asc_nulls_first()))
+
+
+def order_restatement_latency(raw: DataFrame) -> DataFrame:
+    """Days from the first landing of order lines to the landing of their final status, per final status.
+
+    A line's final status landed with its last change of status, so one ordered pass over its versions finds it.
+    """
+    versions = raw.select("index", "landed_at", "source_file", "Status").distinct()
+    w = Window.partitionBy("index").orderBy("landed_at", "source_file")
+    changed = (F.row_number().over(w) == 1) | ~F.col("Status").eqNullSafe(F.lag("Status").over(w))
+    lines = (versions.withColumn("_changed_at", F.when(changed, F.col("landed_at")))
+             .groupBy("index").agg(F.max_by("Status", F.struct("landed_at", "source_file")).alias("final_status"),
+                                   F.min("landed_at").alias("first"), F.max("_changed_at").alias("last")))
+    days = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(86_400_000_000.0)
+    late = F.when(days > 0, days)
+    return (lines.groupBy("final_status")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count(late).alias("changed_lines"), F.avg(late).alias("avg_days"),
+                 F.median(late).alias("median_days"), F.max(late).alias("max_days"))
+            .orderBy(F.col("final_status").asc_nulls_first()))

@@ -302,6 +302,23 @@ def service_level_by_state_orders(cur: DataFrame) -> DataFrame:
             .orderBy(F.col("Expedited").desc(), "Ship_State"))
 
 
+# Statuses of a parcel that the courier holds and the buyer does not have yet.
+IN_TRANSIT_STATUSES = ["Shipped", "Shipping", "Shipped - Picked Up", "Shipped - Out for Delivery"]
+
+
+def courier_status_by_state(cur: DataFrame) -> DataFrame:
+    """How the lines handed to the courier fared per state: delivered, in transit or neither."""
+    handed = F.col("Delivery_Status") == "Shipped"
+    g = cur.groupBy("Ship_State").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(handed).alias("courier_lines"),
+        F.count_if(handed & (F.col("Order_Status") == "Shipped - Delivered to Buyer")).alias("delivered"),
+        F.count_if(handed & F.col("Order_Status").isin(IN_TRANSIT_STATUSES)).alias("in_transit"))
+    g = g.withColumn("undelivered", F.col("courier_lines") - F.col("delivered") - F.col("in_transit"))
+    shares = [F.try_divide(F.col(c).cast("double"), F.col("courier_lines")).alias(f"{c}_share")
+              for c in ("delivered", "in_transit", "undelivered")]
+    return g.select("Ship_State", "lines", "courier_lines", *shares).orderBy("Ship_State")
+
+
 def price_dispersion_by_sku(cur: DataFrame) -> DataFrame:
     g = (cur.where(is_sold() & (F.col("Amount") > 0)).groupBy("SKU")
          .agg(F.count(F.lit(1)).alias("lines"), F.min("Price").alias("min_price"),
