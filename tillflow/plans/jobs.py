@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import versions
 from tillflow.operators.graph import ensure_checkpoint_dir
-from tillflow.plans import analytics, medallion, models, quality, reports, sales, sheets, stock, upsert
+from tillflow.plans import analytics, medallion, models, monthly, quality, reports, sales, sheets, stock, upsert
 from tillflow.sources.catalog import replace_table, storage_root
 from tillflow.sources.landing import landing_manifest as _manifest
 from tillflow.sources.tables import order_lines, read_input
@@ -128,6 +128,12 @@ price_dispersion_by_sku = _over_current(sales.price_dispersion_by_sku)
 postal_code_revenue = _over_current(sales.postal_code_revenue)
 gold_dim_items_current = _over_current(sales.gold_dim_items_current)
 sku_price_history = _over_current(sales.sku_price_history)
+revenue_change_drivers = _over_current(monthly.revenue_change_drivers)
+
+
+def month_close_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as known at month end, 30 days later and now."""
+    return monthly.month_close_revenue(order_lines(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- stock sheet
@@ -177,6 +183,11 @@ def warehouse_rates_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.warehouse_rates_clean(read_input(spark, tables_dir, "warehouse_rates_raw"))
 
 
+def warehouse_provider_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cost of the goods shipped and returned, under each warehouse provider's prices."""
+    return monthly.warehouse_provider_cost(warehouse_rates_clean(spark, tables_dir), sales.current_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def data_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

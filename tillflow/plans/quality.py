@@ -103,7 +103,7 @@ def load_audit_by_file(listing: DataFrame, raw: DataFrame, late_days: int = 7) -
     Everything is a partially aggregated ``groupBy``: rows collapse to one
     per (file, line id) before any shuffle, and each line's first landing is
     a per-id minimum, so no task ever holds all rows of a hot line id or
-    file.  The listing (one row per file) is joined last so that batches
+    file.  Rows equal in file and line id are exact repeats.  The listing (one row per file) is joined last so that batches
     without rows still appear.
     """
     mod = listing.select(F.col("path").alias("source_file"), utc_date("modified_at").alias("_mod_day"))
@@ -117,18 +117,16 @@ def load_audit_by_file(listing: DataFrame, raw: DataFrame, late_days: int = 7) -
     per_file = lines.groupBy("source_file").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum(F.col("_n") - 1).alias("exact_repeats"),
         F.count_if(F.col("_first") < F.col("_landed")).alias("restated_lines"),
         F.count_if(F.coalesce("_late", F.lit(False))).alias("late_lines"))
-    distinct_rows = (raw.groupBy(*raw.columns).agg(F.lit(1).alias("_one"))
-                     .groupBy(F.col("source_file").alias("_sf")).agg(F.count(F.lit(1)).alias("_distinct_rows")))
     batches = listing.where(F.col("path").startswith(SALES_BATCH_PREFIX) & F.col("path").endswith(".csv"))
-    j = (batches.join(per_file, batches["path"] == per_file["source_file"], "left")
-         .join(distinct_rows, F.col("path") == F.col("_sf"), "left"))
+    j = batches.join(per_file, batches["path"] == per_file["source_file"], "left")
     z = F.lit(0).cast("bigint")
     return (j.select("path", F.col("size_bytes").cast("bigint").alias("size_bytes"), "modified_at",
                      F.coalesce(F.col("rows").cast("bigint"), z).alias("rows"),
                      F.coalesce("distinct_lines", z).alias("distinct_lines"),
-                     F.coalesce(F.col("rows") - F.col("_distinct_rows"), z).cast("bigint").alias("exact_repeats"),
+                     F.coalesce("exact_repeats", z).alias("exact_repeats"),
                      F.coalesce("restated_lines", z).alias("restated_lines"),
                      F.coalesce("late_lines", z).alias("late_lines"))
             .orderBy("modified_at", "path"))

@@ -140,15 +140,14 @@ def weekly_revenue_growth(cur: DataFrame) -> DataFrame:
 def daily_revenue_series(cur: DataFrame) -> DataFrame:
     """Revenue of sold lines for every calendar day from the first to the last order date.
 
-    The day spine is generated from the min and max dates with ``sequence``
-    and ``explode``; it has one row per day, so it is tiny at any scale.
+    Each day with sales also gives the days without any up to the next one, so
+    the lines are read once; the window sees one row per day.
     """
     daily = _sold_dated(cur).groupBy(F.col("Order_Date").alias("day")).agg(revenue().alias("revenue"))
-    spine = (daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-             .where(F.col("lo").isNotNull())
-             .select(F.explode(F.sequence("lo", "hi")).alias("day")))
-    return (spine.join(daily, "day", "left")
-            .select("day", F.coalesce("revenue", zero_money()).cast(MONEY).alias("revenue")))
+    last_empty = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    return (daily.withColumn("_last", last_empty)
+            .select(F.posexplode(F.sequence("day", "_last")).alias("_n", "day"), "revenue")
+            .select("day", F.when(F.col("_n") == 0, F.col("revenue")).otherwise(zero_money()).alias("revenue")))
 
 
 def running_revenue_by_day(cur: DataFrame) -> DataFrame:
