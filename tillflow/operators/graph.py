@@ -4,7 +4,7 @@ Edges are rewired in alternating star steps: every vertex points its larger
 neighbours, and then its smaller ones, at the smallest vertex it knows.  The
 graph shrinks to one star per component within a number of rounds that grows
 with the logarithm of its size, so long chains are no worse than dense
-clusters, and the rounds go on until an edge list repeats itself.  Lineage is
+clusters, and the rounds go on until only stars are left.  Lineage is
 cut with ``checkpoint()`` into the session's checkpoint folder
 (``spark.checkpoint.dir``).
 """
@@ -56,21 +56,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _unfinished(edges: DataFrame) -> DataFrame:
+    """Vertices that keep ``edges`` from being one star per component: those that point at several others, or at one and are pointed at."""
+    ends = edges.select(F.col("a").alias("v"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
+        edges.select(F.col("b").alias("v"), F.lit(0).alias("out"), F.lit(1).alias("in")))
+    return ends.groupBy("v").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out > 1 or (out = 1 and in = 1)")
+
+
 def component_of(edges: DataFrame) -> DataFrame:
     """(v, component) for every vertex with an edge to another: the smallest vertex of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; loops and null ends are passed over.
     """
-    now = settle(edges.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct())
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
+    now = settle(edges.where("src != dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    while not _unfinished(now).isEmpty():
         now = settle(_small_star(_large_star(now)))
     return (now.select(F.col("a").alias("v"), F.col("b").alias("component"))
-            .unionByName(now.select(F.col("b").alias("v"), F.col("b").alias("component"))).distinct())
+            .unionByName(now.select(F.col("b").alias("v"), F.col("b").alias("component")).distinct()))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
