@@ -7,10 +7,11 @@ agree in a coordinate with the texts' weighted Jaccard similarity.  Only a
 few hundred darts count, however long the text is.
 
 Texts whose signatures agree in a whole band are candidates.  Within a band's
-group each text is compared with a few common pivots instead of with every other,
+group each text is compared with a common pivot instead of with every other,
 and only texts that this leaves in different classes are compared further, so
 a group of thousands of copies costs thousands of comparisons, not millions.
-Every link is checked on the texts themselves.
+Pairs whose signatures agree in too few coordinates are passed over, and every
+other one is checked on the texts themselves.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ LEAST_SIMILARITY = 0.8
 #: At the least similarity a pair shares no band with a chance of 7 in 100,000.
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
-#: Texts of a band's group that the others are compared with in one turn.
-PIVOTS = 3
+#: Pairs whose signatures agree in fewer coordinates are not alike: at the least similarity, one in ten million has so few.
+LEAST_AGREEING = int(0.6 * COORDINATES)
+#: Pivots are no longer drawn once all pairs left are at most this many times the texts' places in bands.
+PAIRS_PER_PLACE = 1
 
 
 def weighted_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,16 +91,19 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
     return out
 
 
-def band_keys(column: pa.Array) -> pa.Array:
-    """For each text one key per band of its signature; none for a text without words."""
+def sketches(column: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """For each text one key per band of its signature, none if it has no words, and one byte per coordinate."""
     text, hashes, counts = weighted_runs(column)
-    signed = signatures(text, hashes, counts.astype(np.float64), len(column)).reshape(len(column), BANDS, ROWS)
+    signed = signatures(text, hashes, counts.astype(np.float64), len(column))
+    marks = scramble(signed).astype(np.uint8)
+    signed = signed.reshape(len(column), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(column), BANDS))
     for k in range(ROWS):
         keys = scramble(keys ^ signed[:, :, k])
     worded = np.bincount(text, minlength=len(column)) > 0
     ends = np.concatenate([[0], np.cumsum(worded * BANDS)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[worded].reshape(-1).view(np.int64)))
+    bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[worded].reshape(-1).view(np.int64)))
+    return bands, pa.array([row.tobytes() for row in marks], pa.binary())
 
 
 def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
@@ -114,7 +120,14 @@ def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
 def _sketched(batches):
     for batch in batches:
         for run in runs(batch):
-            yield pa.RecordBatch.from_arrays([run.column("id"), run.column("content"), band_keys(run.column("text"))], ["id", "content", "bands"])
+            yield pa.RecordBatch.from_arrays([run.column("id"), run.column("content"), *sketches(run.column("text"))], ["id", "content", "bands", "marks"])
+
+
+def _likely(batches):
+    """Pairs whose signatures agree in enough coordinates."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in ("marks_a", "marks_b"))
+        yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= LEAST_AGREEING))
 
 
 def _compared(batches):
@@ -136,21 +149,27 @@ def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("content"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = settle(rows.mapInArrow(_sketched, f"id {kind}, content binary, bands array<bigint>"))
-    distinct = sketched.groupBy("content").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
+    sketched = settle(rows.mapInArrow(_sketched, f"id {kind}, content binary, bands array<bigint>, marks binary"))
+    distinct = sketched.groupBy("content").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks"))
 
     members = distinct.select("content", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = settle(members.join(shared, "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(shared, "band")
+    neighbours = members.groupBy("content").agg(F.sum("n").alias("neighbours"))
+    members = settle(members.select("band", "content").join(neighbours, "content"))
     wanted = members.select("content").distinct()
+    marks = settle(distinct.select("content", "marks").join(wanted, "content", "left_semi"))
     texts = settle(rows.select("content", "text").join(wanted, "content", "left_semi")
                    .groupBy("content").agg(F.any_value("text").alias("text")))
 
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        a, b = (table.select(F.col("content").alias(x), F.col(column).alias(f"{column}_{x}")) for x in "ab")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", f"{column}_a", f"{column}_b")
+
     def links(pairs: DataFrame) -> DataFrame:
-        """All pairs, each with whether its texts are alike."""
-        both = (pairs.join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b"))
-        return settle(both.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary, alike boolean"))
+        """Those of the pairs that may be alike, each with whether its texts are."""
+        likely = with_both(pairs, marks, "marks").mapInArrow(_likely, "a binary, b binary")
+        return settle(with_both(settle(likely), texts, "text").mapInArrow(_compared, "a binary, b binary, alike boolean"))
 
     def divided(classes: DataFrame | None) -> DataFrame:
         """Members of the bands that still hold several classes."""
@@ -158,16 +177,24 @@ def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id",
             return members.withColumn("class", F.col("content"))
         named = members.join(classes.withColumnRenamed("v", "content"), "content", "left").withColumn("class", F.coalesce("component", "content"))
         several = named.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("band")
-        return named.join(several, "band").select("band", "content", "class")
+        return named.join(several, "band").select("band", "content", "neighbours", "class")
 
     def ordered(one: str, other: str) -> list:
         return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    tried, classes, turn = None, None, 0
+    def pairs_left(open_bands: DataFrame) -> int:
+        """Pairs of different classes in all bands."""
+        held = open_bands.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        return held.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
+
+    tried, classes, turn, places = None, None, 0, members.count()
     while True:
         open_bands = divided(classes)
-        drawn = [F.min(F.struct(F.xxhash64("content", F.lit(turn * PIVOTS + k)), "content", "class")) for k in range(PIVOTS)]
-        pivots = open_bands.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots")).select("band", F.explode("pivots").alias("pivot"))
+        if tried is not None and pairs_left(open_bands) <= PAIRS_PER_PLACE * places:
+            break
+        # first the text that most others resemble, from which the copies in the group were probably made; then any
+        order = F.struct("neighbours", "content") if turn == 0 else F.xxhash64("content", F.lit(turn))
+        pivots = open_bands.groupBy("band").agg(F.max_by(F.struct("content", "class"), order).alias("pivot"))
         pairs = (open_bands.join(pivots, "band").where(F.col("class") != F.col("pivot.class"))
                  .select(*ordered("content", "pivot.content")).distinct())
         new = links(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
