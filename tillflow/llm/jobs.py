@@ -14,9 +14,11 @@ from tillflow.llm.packing import pack_documents
 from tillflow.llm.personal_data import KINDS, find_personal_data
 from tillflow.llm.quality import score_quality, train_quality
 from tillflow.llm.repeats import remove_repeats
+from tillflow.llm.set_links import linked_sets
 from tillflow.llm.sharding import assign_shards
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.toxicity import score_toxicity, train_toxicity
+from tillflow.llm.whitening import whiten
 
 #: Context length above which a document is flagged as too long for one training sequence.
 CONTEXT_TOKENS = 4096
@@ -124,3 +126,14 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return left.select("doc_id", (F.octet_length("kept") + lengths).alias("n_bytes"), lengths.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's uncorrelated components of unit variance; a deviation beyond the range of a long is null."""
+    white = whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), f"{tables_dir}/_checkpoints")
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that share nine tenths of their three-word runs with one another, for every document."""
+    return linked_sets(_documents(spark, tables_dir), f"{tables_dir}/_checkpoints")
