@@ -21,27 +21,39 @@ from tillflow.llm.toxicity import score_toxicity, train_toxicity
 from tillflow.operators.graph import ensure_checkpoint_dir
 
 
+#: Names a row by its id and text, so that rows without an id, or with another's, are judged by their own text.
+KEY = "_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in the only column of ``rejected``; rows without an id stay."""
-    ids = rejected.toDF("_rejected").distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
+    return docs.join(rejected.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Rejects documents that a classifier fitted on the labelled ones takes for toxic."""
+    """Rejects documents that a classifier fitted on the labelled ones takes for toxic; without labels, none."""
     model = train_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).where("score >= 0.5").select("doc_id"))
+    keyed = _keyed(docs)
+    return _without(keyed, score_toxicity(keyed, model, KEY).where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id of each class of nearly equal texts."""
-    classes = near_duplicates(docs, f"{tables_dir}/_checkpoints")
-    return _without(docs, classes.where("doc_id != class_id").select("doc_id"))
+    """Keeps one document of each class of nearly equal texts, and one of rows that are repeated."""
+    keyed = _keyed(docs)
+    classes = near_duplicates(keyed, f"{tables_dir}/_checkpoints", KEY)
+    kept = keyed.join(classes.where(f"{KEY} != class_id").select(KEY).distinct(), KEY, "left_anti")
+    if not classes.groupBy(KEY).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([KEY])
+    return kept.drop(KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that contain a benchmark passage."""
-    return _without(docs, find_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), f"{tables_dir}/_checkpoints").select("doc_id"))
+    keyed = _keyed(docs)
+    return _without(keyed, find_overlaps(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), f"{tables_dir}/_checkpoints", KEY))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -174,5 +174,58 @@ def test_classifiers_on_held_out_rows(spark, odd_docs):
 
 def test_similarity_counts_repeated_runs():
     a, b = "a b c d e " * 4, "a b c d e " * 2
-    got = near_duplicates.similarities(pa.array([a, a, "x"]), pa.array([a, b, "y"]))
-    assert got[0] == 1 and got[1] == pytest.approx(6 / 16) and got[2] == 0
+    text, members = near_duplicates.run_members(pa.array([a, b, "x", a]))
+    sets = [set(members[text == k]) for k in range(4)]
+    assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) == pytest.approx(6 / 16)
+    assert sets[0] == sets[3] and len(sets[2]) == 1 and not sets[0] & sets[2]
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    """Classes over texts that differ in ever more words, so that many pairs lie on either side of the least similarity."""
+    rng = random.Random(14)
+    texts = ["", "!!!", None, "", "one two", "one  two."]
+    for _ in range(12):
+        base = prose(rng, rng.choice([30, 120, 400])).split()
+        for _ in range(8):
+            changed = list(base)
+            for _ in range(rng.randint(0, len(base) // 20)):
+                changed[rng.randrange(len(base))] = rng.choice(WORDS)
+            texts.append(" ".join(changed))
+    runs = []
+    for text in texts:
+        words = re.findall("[a-z]+", text or "")
+        found = [tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))] if words else []
+        runs.append({(run, found[:k].count(run)) for k, run in enumerate(found)})
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            same = (texts[i] or "") == (texts[j] or "")
+            if same or runs[i] and runs[j] and 5 * len(runs[i] & runs[j]) >= 4 * len(runs[i] | runs[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    got = near_duplicates.near_duplicates(docs, "unused").collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
+    assert all(r.class_size == label.count(r.class_id) for r in got)
+
+
+def test_crowded_bands_keep_every_link(monkeypatch):
+    rng = np.random.default_rng(15)
+    band = np.sort(rng.integers(0, 40, 600))
+    signatures = rng.integers(0, 200, (12, near_duplicates.COORDINATES)).astype(np.uint8)[rng.integers(0, 12, 600)]
+    rows = pa.table({"band": band, "mark": np.arange(600), "marks": pa.array([x.tobytes() for x in signatures], pa.binary())})
+
+    def components(most):
+        monkeypatch.setattr(near_duplicates, "MOST_LOOKED_AT", most)
+        label = np.arange(600)
+        for found in near_duplicates._likely(rows.to_batches(max_chunksize=50)):
+            for a, b in zip(*(found.column(c).to_pylist() for c in ("src", "dst"))):
+                label[label == max(label[a], label[b])] = min(label[a], label[b])
+        return label
+
+    exact, crowded = components(1000), components(8)
+    for k in range(12):
+        for b in range(40):
+            alike = np.flatnonzero((signatures == signatures[np.flatnonzero(band == b)[0]]).all(axis=1) & (band == b))
+            assert len(set(exact[alike])) == 1
+    assert len(set(crowded)) <= len(set(exact)) and all(crowded[a] == crowded[b] for a, b in enumerate(exact))

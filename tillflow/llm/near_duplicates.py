@@ -6,33 +6,36 @@ each of a fixed number of coordinates makes the signature; two signatures
 agree in a coordinate with the texts' weighted Jaccard similarity.  Only a
 few hundred darts count, however long the text is.
 
-Texts whose signatures agree in a whole band are candidates.  Within a band's
-group each text is compared with a common pivot instead of with every other,
-and only texts that this leaves in different classes are compared further, so
-a group of thousands of copies costs thousands of comparisons, not millions.
-Pairs whose signatures agree in too few coordinates are passed over, and every
-other one is checked on the texts themselves.
+Texts whose signatures agree in a whole band are compared by their signatures
+inside the task that holds the band, which passes on no more links than there
+are texts.  What those links hold together is a group of possible copies, and
+within a group every text is compared with every other exactly, in blocks.
 """
 
 from __future__ import annotations
 
+from hashlib import md5
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.set_links import links_in_groups, set_names
 from tillflow.llm.texts import grams, runs, scramble, text_bytes, words
 from tillflow.operators.graph import component_of, ensure_checkpoint_dir, settle
 
 RUN = 5
-LEAST_SIMILARITY = 0.8
+#: Texts are alike from this share of their runs on.
+LEAST_SIMILARITY = (4, 5)
 #: At the least similarity a pair shares no band with a chance of 7 in 100,000.
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
 #: Pairs whose signatures agree in fewer coordinates are not alike: at the least similarity, one in ten million has so few.
 LEAST_AGREEING = int(0.6 * COORDINATES)
-#: Pivots are no longer drawn once all pairs left are at most this many times the texts' places in bands.
-PAIRS_PER_PLACE = 1
+#: All texts of a band that holds more than this are taken for possible copies without a look at their signatures.
+MOST_LOOKED_AT = 4096
 
 
 def weighted_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,35 +109,83 @@ def sketches(column: pa.Array) -> tuple[pa.Array, pa.Array]:
     return bands, pa.array([row.tobytes() for row in marks], pa.binary())
 
 
-def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts of two columns, row by row."""
-    sides = [weighted_runs(x) for x in (one, other)]
-    text, hashes, counts = (np.concatenate(x) for x in zip(*sides))
-    order = np.lexsort((hashes, text))
-    text, hashes, counts = text[order], hashes[order], counts[order]
-    same = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
-    shared = np.bincount(text[same], np.minimum(counts[same], counts[same + 1]), minlength=len(one))
-    return shared / np.maximum(np.bincount(text, counts, minlength=len(one)) - shared, 1)
+def run_members(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of the members of each text's multiset: a run that occurs n times is n different members."""
+    text, hashes, counts = weighted_runs(column)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(text, counts), scramble(np.repeat(hashes, counts) + nth.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def _sketched(batches):
     for batch in batches:
         for run in runs(batch):
-            yield pa.RecordBatch.from_arrays([run.column("id"), run.column("content"), *sketches(run.column("text"))], ["id", "content", "bands", "marks"])
+            text, hashes = run_members(run.column("text"))
+            names = [name or md5(whole.as_py().encode()).digest() for name, whole in zip(set_names(text, hashes, len(run)), run.column("text"))]
+            yield pa.RecordBatch.from_arrays([
+                run.column("id"), run.column("place"), pa.array(names, pa.binary()), pa.array(np.bincount(text, minlength=len(run))),
+                *sketches(run.column("text"))], ["id", "place", "content", "size", "bands", "marks"])
+
+
+def agreeing(band: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of one band whose signatures agree enough; rows are ordered by band."""
+    label, found = np.arange(len(band)), []
+    near = np.arange(len(band))
+    for step in range(1, len(band)):
+        near = near[near + step < len(band)]
+        near = near[band[near] == band[near + step]]
+        if not len(near):
+            break
+        apart = near[label[near] != label[near + step]]
+        alike = apart[(signatures[apart] == signatures[apart + step]).sum(axis=1) >= LEAST_AGREEING]
+        for one in alike.tolist():
+            ends = label[one], label[one + step]
+            if ends[0] != ends[1]:
+                found.append((one, one + step))
+                low = np.searchsorted(band, band[one])
+                held = label[low:np.searchsorted(band, band[one], "right")]
+                held[held == max(ends)] = min(ends)
+    pairs = np.array(found, int).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
 
 
 def _likely(batches):
-    """Pairs whose signatures agree in enough coordinates."""
-    for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in ("marks_a", "marks_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= LEAST_AGREEING))
-
-
-def _compared(batches):
-    for batch in batches:
-        for run in runs(batch, "text_a"):
-            alike = similarities(run.column("text_a"), run.column("text_b")) >= LEAST_SIMILARITY
-            yield pa.RecordBatch.from_arrays([run.column("a"), run.column("b"), pa.array(alike)], ["a", "b", "alike"])
+    """(src, dst) that connect the likely copies of each band; rows come ordered by band."""
+    def links(src, dst):
+        return pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+
+    band, mark, marks = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8)
+    crowded = None  # a band of which all texts are linked with its first, and that one
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            band, mark = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((band, "band"), (mark, "mark")))
+            marks = np.concatenate([marks, np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, COORDINATES)])
+        end = 0
+        while len(band):
+            if crowded:
+                same = band == crowded[0]
+                yield links(mark[same], np.full(same.sum(), crowded[1]))
+                over = same[-1]  # so that what is left ends with a whole band
+                band, mark, marks = band[~same], mark[~same], marks[~same]
+                if over or not len(band):
+                    end = len(band)
+                    break
+            end = int(np.searchsorted(band, band[-1]))
+            if len(band) - end <= MOST_LOOKED_AT:
+                break
+            crowded = (band[-1], mark[end])
+        end = end if batch is not None else len(band)
+        one, other = agreeing(band[:end], marks[:end])
+        yield links(mark[one], mark[other])
+        band, mark, marks = band[end:], mark[end:], marks[end:]
+
+
+def possible_copies(sets: DataFrame) -> DataFrame:
+    """(mark, component) of texts with a likely copy."""
+    members = sets.select("mark", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    held = members.join(shared, "band").join(sets.select("mark", "marks"), "mark")
+    likely = held.select("band", "mark", "marks").repartition("band").sortWithinPartitions("band").mapInArrow(_likely, "src bigint, dst bigint")
+    return component_of(likely).withColumnRenamed("v", "mark")
 
 
 def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,70 +197,14 @@ def near_duplicates(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id",
     ``fallback_dir`` takes checkpoints where the session names no folder for them.
     """
     ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("content"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("place", F.xxhash64("id", "text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = settle(rows.mapInArrow(_sketched, f"id {kind}, content binary, bands array<bigint>, marks binary"))
-    distinct = sketched.groupBy("content").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks"))
-
-    members = distinct.select("content", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "band")
-    neighbours = members.groupBy("content").agg(F.sum("n").alias("neighbours"))
-    members = settle(members.select("band", "content").join(neighbours, "content"))
-    wanted = members.select("content").distinct()
-    marks = settle(distinct.select("content", "marks").join(wanted, "content", "left_semi"))
-    texts = settle(rows.select("content", "text").join(wanted, "content", "left_semi")
-                   .groupBy("content").agg(F.any_value("text").alias("text")))
-
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        a, b = (table.select(F.col("content").alias(x), F.col(column).alias(f"{column}_{x}")) for x in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", f"{column}_a", f"{column}_b")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs that may be alike, each with whether its texts are."""
-        likely = with_both(pairs, marks, "marks").mapInArrow(_likely, "a binary, b binary")
-        return settle(with_both(settle(likely), texts, "text").mapInArrow(_compared, "a binary, b binary, alike boolean"))
-
-    def divided(classes: DataFrame | None) -> DataFrame:
-        """Members of the bands that still hold several classes."""
-        if classes is None:
-            return members.withColumn("class", F.col("content"))
-        named = members.join(classes.withColumnRenamed("v", "content"), "content", "left").withColumn("class", F.coalesce("component", "content"))
-        several = named.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("band")
-        return named.join(several, "band").select("band", "content", "neighbours", "class")
-
-    def ordered(one: str, other: str) -> list:
-        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-    def pairs_left(open_bands: DataFrame) -> int:
-        """Pairs of different classes in all bands."""
-        held = open_bands.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        return held.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-
-    tried, classes, turn, places = None, None, 0, members.count()
-    while True:
-        open_bands = divided(classes)
-        if tried is not None and pairs_left(open_bands) <= PAIRS_PER_PLACE * places:
-            break
-        # first the text that most others resemble, from which the copies in the group were probably made; then any
-        order = F.struct("neighbours", "content") if turn == 0 else F.xxhash64("content", F.lit(turn))
-        pivots = open_bands.groupBy("band").agg(F.max_by(F.struct("content", "class"), order).alias("pivot"))
-        pairs = (open_bands.join(pivots, "band").where(F.col("class") != F.col("pivot.class"))
-                 .select(*ordered("content", "pivot.content")).distinct())
-        new = links(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = new if tried is None else tried.unionByName(new)
-        if new.where("alike").isEmpty():
-            break
-        classes, turn = component_of(tried.where("alike").select(F.col("a").alias("src"), F.col("b").alias("dst"))), turn + 1
-    # what no pivot has linked is compared in full, between classes only
-    rest = divided(classes)
-    others = rest.select("band", F.col("content").alias("other"), F.col("class").alias("other_class"))
-    pairs = (rest.join(others, "band").where("content < other and class != other_class")
-             .select(*ordered("content", "other")).distinct().join(tried, ["a", "b"], "left_anti"))
-    edges = tried.unionByName(links(pairs)).where("alike").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-
-    named = distinct.join(component_of(edges).withColumnRenamed("v", "content"), "content", "left").select(
+    sketched = settle(rows.mapInArrow(_sketched, f"id {kind}, place bigint, content binary, size bigint, bands array<bigint>, marks binary"))
+    sets = settle(sketched.groupBy("content").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("place").alias("place"),
+                                                  *[F.any_value(c).alias(c) for c in ("size", "bands", "marks")]).withColumn("mark", F.xxhash64("content")))
+    groups = sets.select("mark", "place", "size").join(possible_copies(sets), "mark")
+    links = settle(links_in_groups(rows.select("place", "text"), groups, run_members, LEAST_SIMILARITY))
+    named = sets.join(component_of(links).withColumnRenamed("v", "content"), "content", "left").select(
         "content", "least_id", "copies", F.coalesce("component", "content").alias("class"))
     sizes = named.groupBy("class").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
     by_content = named.join(sizes, "class").select("content", "class_id", "class_size")

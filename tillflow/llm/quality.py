@@ -90,8 +90,11 @@ def fit_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray, step
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = SAMPLE, id_col: str = "doc_id",
-                  text_col: str = "text") -> QualityModel:
-    """Fits on at most ``most`` labelled documents; raises ValueError unless both classes occur among them."""
+                  text_col: str = "text") -> QualityModel | None:
+    """Fits on at most ``most`` labelled documents; raises ValueError unless both classes occur among them.
+
+    Without any labelled document there is no model.
+    """
     def gathered(batches):
         for batch in batches:
             for run in runs(batch):
@@ -101,6 +104,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
                     ["features", "label"])
 
     sample = labelled_sample(docs, labels, label, most, id_col, text_col).mapInArrow(gathered, "features array<int>, label double").toArrow()
+    if not len(sample):
+        return None
     rows = [np.asarray(x.values) for x in sample.column("features")]
     good = sample.column("label").to_numpy() == 1
     order = sorted(range(len(rows)), key=lambda i: (rows[i].sum(), len(rows[i]), good[i]))  # Spark returns rows in any order
@@ -123,12 +128,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     return QualityModel(weights, ratios, *fit_curve(margins[test], good[test].astype(float), balance[test]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) for every row of ``docs``: the higher, the likelier good.
 
-    Null and empty texts score the curve's value at margin 0; null ids and repeated rows are kept, and other
-    columns are ignored.
+    Null and empty texts score the curve's value at margin 0, and every text 0 without a model; null ids and repeated
+    rows are kept, and other columns are ignored.
     """
+    if model is None:
+        return docs.select(id_col, F.lit(0.0).alias("score"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def scored(batches):

@@ -191,19 +191,11 @@ def possible_groups(sets: DataFrame) -> DataFrame:
     return component_of(met.select(F.col("mark").alias("src"), F.col("other").alias("dst"))).withColumnRenamed("v", "mark")
 
 
-def _with_shingles(batches):
-    for batch in batches:
-        for run in runs(batch):
-            text, hashes = shingle_sets(run.column("text"))
-            names = pa.array(set_names(text, hashes, len(run)), pa.binary())
-            yield pa.RecordBatch.from_arrays([run.column("component"), run.column("blocks"), run.column("block"), names, _lists(text, hashes, len(run))],
-                                             ["component", "blocks", "block", "content", "shingles"])
-
-
-def scan_lists(sizes: np.ndarray, shingles: np.ndarray, scanned: np.ndarray) -> np.ndarray:
+def scan_lists(sizes: np.ndarray, shingles: np.ndarray, scanned: np.ndarray, share: tuple[int, int] = (SHARED, DIFFERING)) -> np.ndarray:
     """For each set the first of those that it is linked with, directly or through others.
 
-    ``shingles`` has the sets end to end.  Only the sets in ``scanned`` are counted against all others.
+    ``shingles`` has the sets end to end.  Only the sets in ``scanned`` are counted against all others.  Sets are
+    linked if they share ``share[0] / share[1]`` of their union.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
     _, code, counts = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -217,7 +209,7 @@ def scan_lists(sizes: np.ndarray, shingles: np.ndarray, scanned: np.ndarray) ->
         lengths = counts[mine]
         entries = np.arange(lengths.sum()) + np.repeat(begins[mine] - np.cumsum(lengths) + lengths, lengths)
         shared = np.bincount(owner[held[entries]], minlength=len(sizes))
-        linked = DIFFERING * shared >= SHARED * (sizes + sizes[k] - shared)
+        linked = share[1] * shared >= share[0] * (sizes + sizes[k] - shared)
         linked[k] = True
         merged = np.unique(label[linked])
         if len(merged) > 1:
@@ -225,27 +217,35 @@ def scan_lists(sizes: np.ndarray, shingles: np.ndarray, scanned: np.ndarray) ->
     return label
 
 
-def _linked(table: pa.Table) -> pa.Table:
-    shingles, content = table.column("shingles").combine_chunks(), table.column("content").combine_chunks()
-    side = table.column("block").to_numpy()
-    label = scan_lists(np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy(), np.flatnonzero(side == side.min()))
-    moved = np.flatnonzero(label != np.arange(len(label)))
-    return pa.table({"src": content.take(pa.array(moved)), "dst": content.take(pa.array(label[moved]))})
+def links_in_groups(rows: DataFrame, groups: DataFrame, shingled=shingle_sets, share: tuple[int, int] = (SHARED, DIFFERING)) -> DataFrame:
+    """(src, dst) that connect all linked sets within groups of possible partners.
 
-
-def large_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """(src, dst) that connect all linked large sets; ``rows`` has the texts.
-
-    A group of possible partners with many shingles is dealt into blocks, and each task compares two of them.
+    ``rows`` has (place, text), and ``groups`` (mark, place, size, component).  A group with many shingles is dealt into
+    blocks, and each task compares two of them.  ``shingled`` gives (text, hash) of the members of each text's set.
     """
-    groups = sets.select("mark", "place", "size").join(possible_groups(sets), "mark")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = groups.join(blocks, "component").select("place", "component", "blocks", F.pmod(F.xxhash64("mark"), "blocks").cast("int").alias("block"))
+
+    def with_shingles(batches):
+        for batch in batches:
+            for run in runs(batch):
+                text, hashes = shingled(run.column("text"))
+                names = pa.array(set_names(text, hashes, len(run)), pa.binary())
+                yield pa.RecordBatch.from_arrays([run.column("component"), run.column("blocks"), run.column("block"), names, _lists(text, hashes, len(run))],
+                                                 ["component", "blocks", "block", "content", "shingles"])
+
+    def linked(table: pa.Table) -> pa.Table:
+        shingles, content = table.column("shingles").combine_chunks(), table.column("content").combine_chunks()
+        side = table.column("block").to_numpy()
+        label = scan_lists(np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy(), np.flatnonzero(side == side.min()), share)
+        moved = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"src": content.take(pa.array(moved)), "dst": content.take(pa.array(label[moved]))})
+
     held = rows.join(members, "place").select("text", "component", "blocks", "block").mapInArrow(
-        _with_shingles, "component bigint, blocks int, block int, content binary, shingles array<bigint>")
+        with_shingles, "component bigint, blocks int, block int, content binary, shingles array<bigint>")
     dealt = held.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (dealt.groupBy("component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-            .applyInArrow(_linked, "src binary, dst binary"))
+            .applyInArrow(linked, "src binary, dst binary"))
 
 
 def linked_sets(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,8 +265,9 @@ def linked_sets(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", text
         F.min("id").alias("least_id"), F.min("place").alias("place"), *[F.any_value(c).alias(c) for c in ("size", "few", "parts")])
         .withColumn("mark", F.xxhash64("content")))
     boundary = cheapest_boundary(dict(sets.where(F.col("size") <= LARGEST).groupBy("size").count().collect()))  # a row for each of few sizes
-    links = settle(small_links(sets.where(F.col("size") < boundary)).unionByName(
-        large_links(rows.select("place", "text"), sets.where(DIFFERING * F.col("size") >= SHARED * boundary))))
+    large = sets.where(DIFFERING * F.col("size") >= SHARED * boundary)
+    groups = large.select("mark", "place", "size").join(possible_groups(large), "mark")
+    links = settle(small_links(sets.where(F.col("size") < boundary)).unionByName(links_in_groups(rows.select("place", "text"), groups)))
     named = sets.select("content", "least_id").join(component_of(links).withColumnRenamed("v", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -24,8 +24,8 @@ from tillflow.llm.texts import runs, scramble, text_bytes, words
 #: Words in a window, and how far one window starts behind the last.
 WINDOW = 24
 STRIDE = 12
-#: Labelled documents that the model is fitted on at most.
-SAMPLE = 5_000
+#: Labelled documents that the model is fitted on at most, and how many characters of each; scores read whole texts.
+SAMPLE, SAMPLE_CHARACTERS = 5_000, 20_000
 
 #: A word has a vector of its own if it occurs in this share of the sampled texts; at most so many words do.
 KNOWN_FROM = 0.004
@@ -77,8 +77,28 @@ def cut_windows(column: pa.Array) -> Windows:
     ends = np.cumsum(counts)
     steps = (ends - counts)[text] + nth * STRIDE + np.arange(WINDOW)[:, None]
     steps = np.where(steps < ends[text], np.append(code, 0)[np.minimum(steps, len(code))], len(distinct))
-    return Windows(np.append(distinct, np.uint64(0)), np.append(triples, 0).astype(np.int64),
-                   begins, steps, text)
+    return Windows(np.append(distinct, np.uint64(0)), np.append(triples, 0).astype(np.int32),
+                   begins, steps.astype(np.int32), text.astype(np.int32))
+
+
+def cut_sample(texts: pa.Array) -> Windows:
+    """``cut_windows`` for many texts: they are cut in runs, so that only the windows are held for all of them."""
+    parts, before = [], 0
+    for run in runs(pa.RecordBatch.from_arrays([texts], ["text"])):
+        part = cut_windows(run.column("text"))
+        parts.append(part._replace(text=part.text + np.int32(before)))
+        before += len(run)
+    distinct, first, code = np.unique(np.concatenate([p.word[:-1] for p in parts]), return_index=True, return_inverse=True)
+    # character triples of each distinct word, from the run where it occurs first
+    counts = np.concatenate([np.diff(p.firsts) for p in parts])
+    begins = np.cumsum(counts) - counts
+    firsts = np.concatenate([[0], np.cumsum(counts[first])])
+    places = np.arange(firsts[-1]) + np.repeat(begins[first] - firsts[:-1], counts[first])
+    triples = np.concatenate([p.triples[:-1] for p in parts])[places]
+    ends = np.cumsum([len(p.word) - 1 for p in parts])
+    codes = [np.append(code[end - len(p.word) + 1:end], len(distinct)).astype(np.int32) for p, end in zip(parts, ends)]
+    return Windows(np.append(distinct, np.uint64(0)), np.append(triples, np.int32(0)), firsts,
+                   np.concatenate([c[p.steps] for p, c in zip(parts, codes)], axis=1), np.concatenate([p.text for p in parts]))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -205,7 +225,7 @@ class ToxicityModel(NamedTuple):
 
 def frequent_words(w: Windows) -> np.ndarray:
     """Ascending hashes of the words that occur in enough texts."""
-    code = w.steps.ravel()
+    code = w.steps.ravel().astype(np.int64)
     pairs = np.unique(code * (w.text.max() + 1) + np.tile(w.text, WINDOW))
     texts = np.bincount(pairs // (w.text.max() + 1), minlength=len(w.word))[:-1]
     ranked = np.argsort(-texts, kind="stable")[:KNOWN_WORDS]
@@ -250,9 +270,15 @@ def fit_network(w: Windows, labels: np.ndarray, passes: int = 10, rate: float =
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE, id_col: str = "doc_id",
-                   text_col: str = "text") -> ToxicityModel:
-    """Fits on at most ``most`` labelled documents; raises ValueError unless both classes occur among them."""
-    sample = labelled_sample(docs, labels, label, most, id_col, text_col).where(F.length("text") > 0).toArrow().combine_chunks()
+                   text_col: str = "text") -> ToxicityModel | None:
+    """Fits on at most ``most`` labelled documents; raises ValueError unless both classes occur among them.
+
+    Without any labelled text there is no model.
+    """
+    sample = labelled_sample(docs, labels, label, most, id_col, text_col).where(F.length("text") > 0)
+    sample = sample.withColumn("text", F.left("text", F.lit(SAMPLE_CHARACTERS))).toArrow().combine_chunks()
+    if not len(sample):
+        return None
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])  # Spark returns rows in any order
     given = sample.column("label").to_numpy().astype(np.float32)
     if len(set(given)) < 2:
@@ -262,21 +288,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
         test[:] = True
     texts = sample.column("text").combine_chunks()
     fitted = np.flatnonzero(~test) if not test.all() else np.arange(len(given))
-    network = fit_network(cut_windows(texts.take(pa.array(fitted))), given[fitted])
+    network = fit_network(cut_sample(texts.take(pa.array(fitted))), given[fitted])
     tried = np.flatnonzero(test)
-    logits = network.most(cut_windows(texts.take(pa.array(tried))), len(tried))
+    logits = network.most(cut_sample(texts.take(pa.array(tried))), len(tried))
     worded = np.isfinite(logits)
     truth = given[tried][worded]
     balance = np.where(truth == 1, 0.5 / max(truth.mean(), 1e-6), 0.5 / max(1 - truth.mean(), 1e-6))
     return ToxicityModel(network, *fit_curve(logits[worded], truth, balance))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) for every row of ``docs``: the higher, the likelier toxic.
 
-    Texts that are null or without words score 0; null ids and repeated rows are kept, and other columns are
-    ignored.
+    Texts that are null or without words score 0, and so does every text without a model; null ids and repeated rows
+    are kept, and other columns are ignored.
     """
+    if model is None:
+        return docs.select(id_col, F.lit(0.0).alias("score"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def scored(batches):
