@@ -52,7 +52,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int, held: dict = {}) -> np.ndarray:
-    if len(held.get(base, ())) < n:
+    if base not in held or len(held[base]) < n:
         steps = np.full(max(n, RUN_BYTES * 2), base, np.uint64)
         steps[0] = 1
         held[base] = np.cumprod(steps, dtype=np.uint64)
