@@ -46,9 +46,9 @@ def to_decimal(c: str | Column) -> Column:
 
 
 def to_usd(c: str | Column, rate: str = USD_RATE) -> Column:
-    """Rupees (two places) to dollars at a fixed rate, rounded half-up to two places, as a double.
+    """Rupees as given, rounded or not, to dollars at a fixed rate, rounded half-up to two places, as a double.
 
-    The rupees are held in so few digits that the quotient keeps 13 decimals, enough to round it only once.
+    The rupees are held in so few digits that the quotient keeps 16 decimals, enough to round it only once.
     """
-    rupees = F.round(_col(c).try_cast("decimal(38,6)"), 2).try_cast("decimal(22,2)")
+    rupees = _col(c).try_cast("decimal(24,6)")
     return F.round(rupees / F.lit(rate).cast("decimal(10,4)"), 2).cast("double")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import versions
 from tillflow.operators.graph import ensure_checkpoint_dir
-from tillflow.plans import analytics, medallion, models, monthly, quality, reports, sales, sheets, stock, upsert
+from tillflow.plans import analytics, arranged, history, medallion, models, monthly, quality, repair, reports, sales, sheets, star, state_changes, stock, upsert
+from tillflow.plans.silver import to_silver
+from tillflow.sources.batches import feed_store
 from tillflow.sources.catalog import replace_table, storage_root
 from tillflow.sources.landing import landing_manifest as _manifest
 from tillflow.sources.tables import order_lines, read_input
@@ -53,6 +55,41 @@ def silver_merge_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     return upsert.merge_batches(spark, order_lines(spark, tables_dir), store)
 
 
+def silver_line_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add new batches to the stored history of order lines and return every version with its validity period."""
+    store = feed_store(f"{storage_root(spark, root)}/sales_silver", "line_history", tables_dir)
+    return history.add_to_history(order_lines(spark, tables_dir), store)
+
+
+def silver_by_order_month(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add new batches to silver divided by order month; returns rows, batches and last landing of each month."""
+    store = feed_store(f"{storage_root(spark, root)}/sales_silver", "by_month", tables_dir)
+    return arranged.month_overview(arranged.add_by_month(order_lines(spark, tables_dir), store))
+
+
+def state_totals_by_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply new batches to the stored totals per state; returns what each batch changed in each state."""
+    store = feed_store(f"{storage_root(spark, root)}/sales_gold", "state_changes", tables_dir)
+    return state_changes.apply_changes(order_lines(spark, tables_dir), store)
+
+
+def repair_quarantined_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Set invalid lines aside, repair dates and amounts that are merely written differently, and move whole lines to silver."""
+    root = storage_root(spark, root)
+    repair.store_split(spark, order_lines(spark, tables_dir), root)
+    return repair.move_repaired(spark, root)
+
+
+def gold_star_unique_keys(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the star schema with one row per key, and the proof that its joins count every line once."""
+    return star.publish_star(spark, star.star_tables(sales.current_lines(spark, tables_dir)), storage_root(spark, root))
+
+
+def gold_stored_by_join_key(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the gold fact and dimensions bucketed by their join keys."""
+    return arranged.store_by_join_key(spark, to_silver(order_lines(spark, tables_dir)), storage_root(spark, root))
+
+
 # ---------------------------------------------------------------- published reports (with fan-out)
 
 sales_by_product = reports.sales_by_product_job

@@ -51,9 +51,12 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["bad_date", "bad_quantity", "bad_amount", "no_address"]
 
 
-def with_reasons(raw: DataFrame) -> DataFrame:
-    """Silver rows plus lineage and ``reasons``: the sorted validation failures of each row."""
-    checks = raw.select(*silver_columns(), "source_file", "landed_at",
+def with_reasons(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Silver rows plus lineage and ``reasons``: the sorted validation failures of each row.
+
+    ``keep`` names further columns of ``raw`` to carry through.
+    """
+    checks = raw.select(*silver_columns(), "source_file", "landed_at", *(keep or []),
                         F.col("Amount").alias("_raw_amount"), F.col("ship_country").alias("_raw_country"))
     reasons = F.array_compact(F.array(
         F.when(F.col("Order_Date").isNull(), F.lit("bad_date")),
