@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tests.llm.test_operators import WORDS, prose
+from tests.llm.test_operators import WORDS
 from tillflow.llm import set_links
 from tillflow.llm.set_links import linked_sets
 from tillflow.llm.spelling import spelling_variants

@@ -12,7 +12,7 @@ The boundary is where the two ways cost the least on the given table.
 
 from __future__ import annotations
 
-from itertools import combinations, pairwise
+from itertools import combinations
 from math import comb
 
 import numpy as np
