@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import versions
 from tillflow.operators.graph import ensure_checkpoint_dir
-from tillflow.plans import analytics, arranged, history, medallion, models, monthly, quality, repair, reports, sales, sheets, star, state_changes, stock, upsert
+from tillflow.plans import addresses, analytics, arranged, history, medallion, models, monthly, nowcast, quality, repair, reports, sales, sheets, star, state_changes, stock, upsert
 from tillflow.plans.silver import to_silver
 from tillflow.sources.batches import feed_store
 from tillflow.sources.catalog import replace_table, storage_root
@@ -173,6 +173,18 @@ def month_close_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.month_close_revenue(order_lines(spark, tables_dir))
 
 
+def revenue_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the revenue of each recent week is expected to end."""
+    return nowcast.revenue_nowcast(order_lines(spark, tables_dir))
+
+
+def repair_states_by_postal_code(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the current lines with the state that their postal code names, and return what was repaired."""
+    repaired = addresses.with_repaired_state(sales.current_lines(spark, tables_dir))
+    replace_table(spark, repaired, "sales_silver", "tb_amz_sales_report_repaired_states", storage_root(spark, root), allow_empty=True)
+    return addresses.state_repairs(spark.table("sales_silver.tb_amz_sales_report_repaired_states"))
+
+
 # ---------------------------------------------------------------- stock sheet
 
 def stock_report_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,6 +204,7 @@ stock_cover_by_sku = _with_stock(stock.stock_cover_by_sku)
 unsold_stock = _with_stock(stock.unsold_stock)
 sales_missing_from_stock = _with_stock(stock.sales_missing_from_stock)
 catalog_attribute_mismatch = _with_stock(stock.catalog_attribute_mismatch)
+allocate_stock_to_pending_orders = _with_stock(stock.allocate_stock_to_pending_orders)
 
 
 def sku_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
