@@ -105,6 +105,36 @@ def test_repeats_equal_brute_force(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs, "unused").count() == 8
 
 
+def test_pieces_of_a_long_text_cover_every_window_once(monkeypatch):
+    texts = ["x" + "abcdefg" * 900, prose(random.Random(17), 700), "short", "abcdefg" * 500]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+
+    def grams():
+        return [((int(t), int(at) + k), int(gram)) for t, at, n, gram, *_ in zip(*repeats.blocks(data, offsets)) for k in range(n)]
+
+    whole = grams()
+    monkeypatch.setattr(repeats, "PIECE", 1000)
+    assert grams() == whole
+    assert [place for place, _ in whole] == [(t, p) for t, text in enumerate(texts) for p in range(len(text) - 99)]
+
+
+def test_repeats_with_shared_and_missing_ids(spark):
+    """Different texts under one id, or under none, lose only what they repeat."""
+    rng = random.Random(16)
+    passage = prose(rng, 60)
+    rows = [(5, prose(rng, 40) + passage), (5, prose(rng, 90)), (5, passage + prose(rng, 20)), (None, prose(rng, 80)), (None, passage), (7, passage), (8, prose(rng, 50))]
+    rows += [rows[1], rows[6]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    got = repeats.remove_repeats(docs, "unused").collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got)
+    whole = sorted((i or 0, t) for i, t in rows)
+    assert len(got) == len(rows)
+    for alone in (rows[1], rows[3], rows[4], rows[6], rows[7], rows[8]):
+        assert kept.count((alone[0] or 0, alone[1])) == whole.count((alone[0] or 0, alone[1]))
+    assert (7, "") in kept and sum(passage in text for _, text in kept) == 1
+
+
 def test_near_duplicates_are_found_and_others_left(spark, odd_docs):
     rng = random.Random(4)
     base = prose(rng, 200)
@@ -142,6 +172,38 @@ def test_benchmark_passages_are_found_despite_a_substitution(spark, odd_docs):
     assert find_overlaps(odd_docs, benchmark, "unused").count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = ["Who wrote the blue letter?", "seven is a number", "yes", "no idea", "", "who  WROTE the-blue letter"]
+    texts = ["ask: who wrote the blue letter, then", "who wrote the red letter", "Seven is a number.", "yes", "well yes", "No idea!", "no idea at all", "", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = find_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark, "unused").collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.equal_words) for r in found) == [(0, 0, 1, 5), (0, 5, 1, 5), (2, 1, 0, 4), (3, 2, 0, 1), (5, 3, 0, 2)]
+
+
+def test_overlaps_equal_brute_force(spark):
+    """Every document and item that share eight words in a row, and so a seed, are compared at that shift in full."""
+    rng = random.Random(18)
+    items = [prose(rng, rng.choice([9, 13, 40])).split() for _ in range(12)]
+    texts = []
+    for k in range(60):
+        part = list(items[k % 12])
+        for _ in range(rng.randint(0, 8)):
+            part[rng.randrange(len(part))] = rng.choice(WORDS)
+        texts.append(prose(rng, rng.randint(0, 9)).split() + part + prose(rng, rng.randint(1, 9)).split())
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for shift in range(-len(item) + 1, len(text)):
+                equal = [text[k + shift] == item[k] for k in range(max(0, -shift), min(len(item), len(text) - shift))]
+                n = min(13, len(item))
+                seeded = any(all(equal[k + m] for m in mask) for mask in ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7)) for k in range(len(equal) - 7))
+                if seeded and any(5 * sum(equal[k:k + n]) >= 4 * n for k in range(len(equal) - n + 1)):
+                    want.add((d, i))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_overlaps(docs, benchmark, "unused").collect()} == want and 12 < len(want) < 60
+
+
 def test_winnowing_keeps_a_hash_of_any_six_shared_words(spark, odd_docs):
     rng = random.Random(7)
     rows = [(k, f"{prose(rng, 20)} {'one two three four five six'} {prose(rng, 20)}") for k in range(10)]
@@ -152,7 +214,7 @@ def test_winnowing_keeps_a_hash_of_any_six_shared_words(spark, odd_docs):
 
 
 def test_next_row_by_key(spark):
-    keys = sorted(random.Random(8).sample(range(10_000), 300))
+    keys = sorted(random.Random(8).sample(range(10_000), 300)) + [1 << 50, (1 << 62) + 1, (1 << 62) + 2]  # nearly all lie together
     rows = with_next(spark.createDataFrame([(k, str(k)) for k in keys] + [(None, "none")], "k bigint, v string"), "k", ["v"])
     want = {k: str(n) for k, n in zip(keys, keys[1:] + keys[:1])} | {None: None}
     assert {r.k: r.next_v for r in rows.collect()} == want

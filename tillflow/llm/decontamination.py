@@ -4,12 +4,13 @@ A seed is a fixed mask over a few neighbouring words; only the words at its
 marked positions are hashed, so a substituted word between them does not
 hide a match.  Seeds of the documents are joined to those of the benchmark.
 Every hit names a document, an item and how far they are shifted against
-each other; the two are then compared word by word at that shift.
+each other; the two are then compared word by word at that shift.  Items too
+short for a mask are found by one hash over all their words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.word_arrays import hashes_at, word_hashes
@@ -21,12 +22,14 @@ SPAN = 8
 #: An overlap is a stretch of this many words (a whole item, if shorter) of which this share is equal.
 STRETCH = 13
 LEAST_EQUAL = 0.8
-#: Tables of no more rows than this are broadcast (some 16 bytes a row); larger ones are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
+#: Items of fewer words than this occur in texts by chance, and count only where they are the whole text.
+LEAST_WITHIN = 4
+#: Tables that hold no more values than this are broadcast (some 16 bytes a value); larger ones are joined by shuffling.
+BROADCAST_VALUES = 1_000_000
 
 
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+def _small(table: DataFrame, values: int | None) -> DataFrame:
+    return F.broadcast(table) if (values or 0) <= BROADCAST_VALUES else table
 
 
 def _seeds(words: DataFrame, key: str) -> DataFrame:
@@ -36,29 +39,46 @@ def _seeds(words: DataFrame, key: str) -> DataFrame:
     return each.select(key, (F.col("nth") % F.col("positions")).alias("at"), "seed")
 
 
+def _whole_runs(words: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """(key, at, seed): every run of so many words, or of the whole text where fewer than LEAST_WITHIN are asked for."""
+    def of_length(n: int) -> Column:
+        runs = F.transform(hashes_at(F.col("words"), tuple(range(n)), n), lambda seed, at: F.struct(at.alias("at"), seed.alias("seed")))
+        return runs if n >= LEAST_WITHIN else F.filter(runs, lambda _: F.size("words") == n)
+
+    return words.select(key, F.inline(F.flatten(F.array(*map(of_length, lengths)))))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, fallback_dir: str, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item, start_word, equal_words, stretch_words): the best overlap of each document with each item it shares one with.
 
-    Items of fewer words than the masks span can't be told from chance and overlap with nothing; nor do null or
-    empty texts.  Rows with a null id are reported together under it, as are rows that repeat an id; other
+    Items of fewer words than the masks span must occur without a substitution, and those of fewer than LEAST_WITHIN be the
+    whole text.  Null and wordless texts and items overlap with nothing.  Rows with a null id are reported together under it, as are rows that repeat an id; other
     columns are ignored.  ``fallback_dir`` takes checkpoints where the session names no folder for them.
     """
     ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
     items = (benchmark.where(F.col(item_col).isNotNull())
              .select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
-             .where(F.size("words") >= SPAN).distinct())
-    seeds = _seeds(items, "item").select("seed", F.col("at").alias("item_at"), "item").distinct()
-    seeds = _small(seeds, items.agg(F.sum(F.size("words"))).first()[0] or 0)
+             .where(F.size("words") > 0).distinct())
+    size, count = items.agg(F.sum(F.size("words")), F.count("*")).first()
+    lengths = sorted(r[0] for r in items.select(F.size("words")).where(F.size("words") < SPAN).distinct().collect())
+
+    def item_seeds(found: DataFrame) -> DataFrame:
+        return _small(found.select("seed", F.col("at").alias("item_at"), "item").distinct(), len(MASKS) * (size or 0))
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = texts.select("id", word_hashes(F.col("text")).alias("words"))
-    hits = settle(_seeds(words, "id").join(seeds, "seed")
+    matches = _seeds(words, "id").join(item_seeds(_seeds(items, "item")), "seed")
+    if lengths:
+        short = items.where(F.size("words") < SPAN).select("item", F.lit(0).alias("at"), F.xxhash64(F.col("words")).alias("seed"))
+        matches = matches.unionByName(_whole_runs(words, "id", lengths).join(item_seeds(short), "seed"))
+    hits = settle(matches
             .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.count("*").alias("n"))
             .groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("hits")))
-    found = (texts.join(_small(hits.withColumnRenamed("id", "hit_id"), hits.count()), F.col("id").eqNullSafe(F.col("hit_id")))
+    found = (texts.join(_small(hits.withColumnRenamed("id", "hit_id"), hits.agg(F.sum(F.size("hits") * 2 + 1)).first()[0]), F.col("id").eqNullSafe(F.col("hit_id")))
              .select("id", word_hashes(F.col("text")).alias("words"), "hits")
              .select("id", "words", F.inline("hits"))
-             .join(_small(items.withColumnRenamed("words", "item_words"), items.count()), "item"))
+             .join(_small(items.withColumnRenamed("words", "item_words"), (size or 0) + count), "item"))
 
     first = F.greatest(F.lit(0), -F.col("shift"))
     last = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - 1

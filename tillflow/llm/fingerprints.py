@@ -16,9 +16,12 @@ from tillflow.llm.word_arrays import hashes_at
 #: Words in a run, and hashes in a window: six shared words in a row are always found.
 RUN = 3
 WINDOW = 4
-#: A kept value holds the upper bits of the hash and, below them, the position counted from the far end.
+#: A kept value holds the upper bits of the hash and, below them, the position counted from the far end.  No text has
+#: more words than these bits can count, since Spark can't hold an array of that many hashes (2 GB).
 _POSITION_BITS = 28
 _POSITIONS = (1 << _POSITION_BITS) - 1
+#: Ranges of keys that rows are dealt into to find each row's next one; their first keys are held on the driver.
+RANGES = 4096
 
 
 def winnow(text: Column) -> Column:
@@ -63,24 +66,31 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(shared / (F.size(one) + F.size(other) - shared))
 
 
+def _range_of(key: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, by bisection."""
+    held = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(held, n + step - 1) <= key, n + step).otherwise(n))
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` taken from the row with the next larger key, and for the last from the first.
 
-    Rows are dealt into ranges of keys that hold about as many rows each as keeps both the ranges and their
-    number small, and the first row of each range is lent to the range before it.  Rows without a key have no
+    Rows are dealt into at most RANGES ranges of keys that hold about as many rows each, however the keys are
+    spread, and the first row of each range is lent to the range before it.  Rows without a key have no
     next row; those that share a key follow each other in any order.
     """
-    low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
     nexts = [f"next_{c}" for c in columns]
+    count = rows.agg(F.count(key)).first()[0]
     if not count:
         return rows.select("*", *[F.lit(None).cast(rows.schema[c].dataType).alias(n) for c, n in zip(columns, nexts)])
-    width = max(1, int((high - low + 1) / count * max(16, count ** 0.5 / 4)))
-    keyed = rows.where(F.col(key).isNotNull()).withColumn("_range", F.floor((F.col(key) - low) / width))
-    firsts = rows.where(F.col(key).isNotNull()).groupBy(F.floor((F.col(key) - low) / width).alias("_of")).agg(F.min(key).alias("_first"))
-    chain = firsts.select("_first", F.lag("_of").over(Window.orderBy("_of")).alias("_before"))
-    last_range = (high - low) // width
-    chain = chain.select("_first", F.coalesce("_before", F.lit(last_range)).alias("_before"))
-    # there are at most four times the square root of the number of rows of them, two numbers each
+    ranges = min(RANGES, count // 16 + 1)
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = sorted(set(rows.agg(F.percentile_approx(key, shares, 4 * RANGES)).first()[0])) if shares else []
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_range", _range_of(F.col(key), bounds) if bounds else F.lit(0))
+    firsts = keyed.groupBy("_range").agg(F.min(key).alias("_first"))
+    chain = firsts.select("_first", F.lag("_range").over(Window.orderBy("_range")).alias("_before"), F.max("_range").over(Window.partitionBy()).alias("_last"))
+    chain = chain.select("_first", F.coalesce("_before", "_last").alias("_before"))
     lent = (rows.join(F.broadcast(chain), F.col(key) == F.col("_first")).dropDuplicates([key])
             .withColumn("_range", F.col("_before")).drop("_first", "_before").withColumn("_lent", F.lit(True)))
     both = keyed.withColumn("_lent", F.lit(False)).unionByName(lent)

@@ -26,14 +26,26 @@ from tillflow.operators.graph import ensure_checkpoint_dir, settle
 #: A repeat is at least this many bytes long.
 LENGTH = 100
 GRAM = 24
+#: Longer runs of text are searched in pieces of this many windows; positions within a piece fit in 28 bits.
+PIECE = 1 << 24
 _INDEX = np.uint64((1 << 28) - 1)
 
 
 def blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """(text, start in the text, windows, hashes of the gram, the block, and the gram with what lies right and left of it).
 
-    One of the two sides lies within any window, so blocks that differ in both have no window in common.
+    One of the two sides lies within any window, so blocks that differ in both have no window in common.  Where a
+    piece ends, so does a block; its windows are then compared with those of the whole block it equals a part of.
     """
+    found = []
+    for begin in range(0, max(1, len(data)), PIECE):
+        piece = data[begin:begin + PIECE + length - 1]
+        text, at, *rest = _piece_blocks(piece, np.clip(offsets - begin, 0, len(piece)), length)
+        found.append((text, at + np.maximum(begin - offsets[text], 0), *rest))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _piece_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     width = length - GRAM + 1
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(4))
@@ -60,20 +72,27 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple
 
 
 def _located(batches):
-    """Blocks of all texts; one that repeats an earlier one of the same stretch is marked and given a gram of its own."""
+    """Blocks of all texts; one that repeats an earlier one of the same stretch is marked and given a gram of its own.
+
+    A repeated row's blocks are the same blocks, not repeats.
+    """
     for batch in batches:
         for run in runs(batch):
             text, at, windows, gram, block, *sides = blocks(*text_bytes(run.column("text")))
             ids = run.column("id").take(pa.array(text))
             number = pc.fill_null(ids, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-            order = np.lexsort((at, number, block))
+            version = run.column("version").to_numpy()[text]
+            order = np.lexsort((at, version, number, block))
+            leads = np.ones(len(text), bool)
+            leads[1:] = block[order[1:]] != block[order[:-1]]
+            leader = order[np.maximum.accumulate(np.where(leads, np.arange(len(text)), 0))]
             repeated = np.zeros(len(text), bool)
-            repeated[order[1:]] = block[order[1:]] == block[order[:-1]]
-            gram = np.where(repeated, scramble(number.view(np.uint64) * np.uint64(31) + at.astype(np.uint64)), gram)
+            repeated[order] = (at[order] != at[leader]) | (number[order] != number[leader]) | (version[order] != version[leader])
+            gram = np.where(repeated, scramble((number ^ version).view(np.uint64) * np.uint64(31) + at.astype(np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(at, pa.int64()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)),
+                [ids, pa.array(version), pa.array(at, pa.int64()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)),
                  pa.array(block.view(np.int64)), pa.array(repeated), *(pa.array(x.astype(np.uint32).view(np.int32)) for x in sides)],
-                ["id", "at", "windows", "gram", "block", "repeated", "right", "left"])
+                ["id", "version", "at", "windows", "gram", "block", "repeated", "right", "left"])
 
 
 def _windows(batches):
@@ -89,7 +108,8 @@ def _windows(batches):
             row, at = np.repeat(row, count), np.repeat(at, count) + within
             hashed = span_hashes(data, offsets[row] + at, offsets[row] + at + LENGTH)
             yield pa.RecordBatch.from_arrays(
-                [run.column("id").take(pa.array(row)), pa.array(at, pa.int64()), pa.array(hashed.view(np.int64))], ["id", "at", "window"])
+                [*(run.column(c).take(pa.array(row)) for c in ("id", "version")), pa.array(at, pa.int64()), pa.array(hashed.view(np.int64))],
+                ["id", "version", "at", "window"])
 
 
 def _kept(batches):
@@ -118,31 +138,39 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
 
     A byte goes if a string of LENGTH bytes over it also starts earlier: in a text of a smaller id, or in the same
     text before it.  What counts is the text as given, not what is left of it.  ``id`` is a whole number; a null
-    one comes before all others, and of rows that share an id any may count as the earlier one.
+    one comes before all others.  Different texts that share an id are told apart, in an order of their own; rows that
+    repeat both id and text are one text, and each gets its result.
     Null texts are empty; other columns are ignored.  ``fallback_dir`` takes checkpoints where the session names
     no folder for them.
     """
     ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    located = texts.mapInArrow(_located, "id bigint, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
-    same_block = Window.partitionBy("gram", "block").orderBy("id", "at")
+    # most tables have one text per id, and then nothing more needs to be shuffled to name it
+    shared = not texts.groupBy("id").count().where("count > 1").isEmpty()
+    texts = texts.withColumn("version", F.xxhash64("text") if shared else F.lit(0).cast("bigint"))
+    place = F.struct("id", "version", "at")
+    located = texts.mapInArrow(_located, "id bigint, version bigint, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
+
+    def is_later(*equal: str) -> Column:
+        return F.first(place).over(Window.partitionBy(*equal).orderBy("id", "version", "at")) != place
 
     def differ(side: str) -> Column:
         return F.min("block").over(Window.partitionBy("gram", side)) != F.max("block").over(Window.partitionBy("gram", side))
 
+    def of_text(spans: DataFrame, column: str) -> DataFrame:
+        listed = spans.groupBy("id", "version").agg(F.collect_set(column).alias("listed")).withColumnsRenamed({"id": "of", "version": "of_version"})
+        return texts.join(listed, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left").drop("of", "of_version")
+
     ranked = settle(located.repartition("gram")
-              .withColumn("before", F.lag(F.struct("id", "at")).over(same_block))
+              .withColumn("later", is_later("gram", "block"))
               .withColumn("mixed", differ("right") | differ("left"))
-              .withColumn("repeated", F.col("repeated") | F.col("before").isNotNull())
-              .where("repeated or mixed").select("id", "at", "windows", "repeated"))
-    repeats = ranked.where("repeated").select("id", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end")).alias("span"))
-
-    unsettled = ranked.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("at", "windows")).alias("listed"))
-    windows = (texts.join(unsettled.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
-               .select("id", "text", "listed").mapInArrow(_windows, "id bigint, at bigint, window bigint"))
-    same_window = Window.partitionBy("window").orderBy("id", "at")
-    later = (windows.withColumn("before", F.lag("window").over(same_window)).where("before is not null")
-             .select("id", F.struct(F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")).alias("span")))
-    spans = repeats.unionByName(later).groupBy("id").agg(F.collect_list("span").alias("listed")).withColumnRenamed("id", "of")
-    return (texts.join(spans, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "text", "listed")
+              .withColumn("repeated", F.col("repeated") | F.col("later"))
+              .where("repeated or mixed").select("id", "version", "at", "windows", "repeated"))
+    span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end")).alias("span")
+    repeats = ranked.where("repeated").select("id", "version", span)
+
+    unsettled = of_text(ranked.where("not repeated").select("id", "version", F.struct("at", "windows").alias("block")), "block").where("listed is not null")
+    windows = unsettled.mapInArrow(_windows, "id bigint, version bigint, at bigint, window bigint").withColumn("windows", F.lit(1))
+    later = windows.withColumn("later", is_later("window")).where("later").select("id", "version", span)
+    return (of_text(repeats.unionByName(later), "span").select("id", "text", "listed")
             .mapInArrow(_kept, "id bigint, removed array<struct<start:bigint,end:bigint>>, kept binary").withColumnRenamed("id", id_col))
