@@ -71,6 +71,11 @@ def _piece_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return text, start - offsets[text], windows, gram[anchor], scramble(whole + (anchor - start).astype(np.uint64)), right, left
 
 
+def _keys(run: pa.RecordBatch, row: np.ndarray) -> dict[str, pa.Array]:
+    """What names the text of each row: its id, and its version where different texts share ids."""
+    return {c: run.column(c).take(pa.array(row)) for c in run.schema.names if c in ("id", "version")}
+
+
 def _located(batches):
     """Blocks of all texts; one that repeats an earlier one of the same stretch is marked and given a gram of its own.
 
@@ -79,9 +84,9 @@ def _located(batches):
     for batch in batches:
         for run in runs(batch):
             text, at, windows, gram, block, *sides = blocks(*text_bytes(run.column("text")))
-            ids = run.column("id").take(pa.array(text))
-            number = pc.fill_null(ids, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-            version = run.column("version").to_numpy()[text]
+            keys = _keys(run, text)
+            number = pc.fill_null(keys["id"], np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            version = keys["version"].to_numpy() if "version" in keys else np.zeros(len(text), np.int64)
             order = np.lexsort((at, version, number, block))
             leads = np.ones(len(text), bool)
             leads[1:] = block[order[1:]] != block[order[:-1]]
@@ -89,10 +94,10 @@ def _located(batches):
             repeated = np.zeros(len(text), bool)
             repeated[order] = (at[order] != at[leader]) | (number[order] != number[leader]) | (version[order] != version[leader])
             gram = np.where(repeated, scramble((number ^ version).view(np.uint64) * np.uint64(31) + at.astype(np.uint64)), gram)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(version), pa.array(at, pa.int64()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)),
-                 pa.array(block.view(np.int64)), pa.array(repeated), *(pa.array(x.astype(np.uint32).view(np.int32)) for x in sides)],
-                ["id", "version", "at", "windows", "gram", "block", "repeated", "right", "left"])
+            yield pa.record_batch(keys | {
+                "at": pa.array(at, pa.int64()), "windows": pa.array(windows, pa.int32()), "gram": pa.array(gram.view(np.int64)),
+                "block": pa.array(block.view(np.int64)), "repeated": pa.array(repeated),
+                **{name: pa.array(x.astype(np.uint32).view(np.int32)) for name, x in zip(("right", "left"), sides)}})
 
 
 def _windows(batches):
@@ -107,9 +112,7 @@ def _windows(batches):
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             row, at = np.repeat(row, count), np.repeat(at, count) + within
             hashed = span_hashes(data, offsets[row] + at, offsets[row] + at + LENGTH)
-            yield pa.RecordBatch.from_arrays(
-                [*(run.column(c).take(pa.array(row)) for c in ("id", "version")), pa.array(at, pa.int64()), pa.array(hashed.view(np.int64))],
-                ["id", "version", "at", "window"])
+            yield pa.record_batch(_keys(run, row) | {"at": pa.array(at, pa.int64()), "window": pa.array(hashed.view(np.int64))})
 
 
 def _kept(batches):
@@ -146,31 +149,34 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
     ensure_checkpoint_dir(docs.sparkSession, fallback_dir)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # most tables have one text per id, and then nothing more needs to be shuffled to name it
-    shared = not texts.groupBy("id").count().where("count > 1").isEmpty()
-    texts = texts.withColumn("version", F.xxhash64("text") if shared else F.lit(0).cast("bigint"))
-    place = F.struct("id", "version", "at")
-    located = texts.mapInArrow(_located, "id bigint, version bigint, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
+    keys, key_types = ["id"], "id bigint"
+    if not texts.groupBy("id").count().where("count > 1").isEmpty():
+        texts = texts.withColumn("version", F.xxhash64("text"))
+        keys, key_types = ["id", "version"], "id bigint, version bigint"
+    place = F.struct(*keys, "at")
+    located = texts.mapInArrow(_located, f"{key_types}, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
 
     def is_later(*equal: str) -> Column:
-        return F.first(place).over(Window.partitionBy(*equal).orderBy("id", "version", "at")) != place
+        return F.first(place).over(Window.partitionBy(*equal).orderBy(*keys, "at")) != place
 
     def differ(side: str) -> Column:
         return F.min("block").over(Window.partitionBy("gram", side)) != F.max("block").over(Window.partitionBy("gram", side))
 
-    def of_text(spans: DataFrame, column: str) -> DataFrame:
-        listed = spans.groupBy("id", "version").agg(F.collect_set(column).alias("listed")).withColumnsRenamed({"id": "of", "version": "of_version"})
-        return texts.join(listed, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left").drop("of", "of_version")
+    def with_listed(spans: DataFrame, column: str, how: str) -> DataFrame:
+        listed = spans.groupBy(*keys).agg(F.collect_set(column).alias("listed")).withColumnsRenamed({k: f"of_{k}" for k in keys})
+        same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+        return texts.join(listed, same, how).select(*keys, "text", "listed")
 
     ranked = settle(located.repartition("gram")
               .withColumn("later", is_later("gram", "block"))
               .withColumn("mixed", differ("right") | differ("left"))
               .withColumn("repeated", F.col("repeated") | F.col("later"))
-              .where("repeated or mixed").select("id", "version", "at", "windows", "repeated"))
-    span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end")).alias("span")
-    repeats = ranked.where("repeated").select("id", "version", span)
-
-    unsettled = of_text(ranked.where("not repeated").select("id", "version", F.struct("at", "windows").alias("block")), "block").where("listed is not null")
-    windows = unsettled.mapInArrow(_windows, "id bigint, version bigint, at bigint, window bigint").withColumn("windows", F.lit(1))
-    later = windows.withColumn("later", is_later("window")).where("later").select("id", "version", span)
-    return (of_text(repeats.unionByName(later), "span").select("id", "text", "listed")
+              .where("repeated or mixed").select(*keys, "at", "windows", "repeated"))
+    repeats = ranked.where("repeated").select(*keys, F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end")).alias("span"))
+
+    unsettled = with_listed(ranked.where("not repeated").select(*keys, F.struct("at", "windows").alias("block")), "block", "inner")
+    windows = unsettled.mapInArrow(_windows, f"{key_types}, at bigint, window bigint")
+    later = (windows.withColumn("later", is_later("window")).where("later")
+             .select(*keys, F.struct(F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")).alias("span")))
+    return (with_listed(repeats.unionByName(later), "span", "left").select("id", "text", "listed")
             .mapInArrow(_kept, "id bigint, removed array<struct<start:bigint,end:bigint>>, kept binary").withColumnRenamed("id", id_col))
