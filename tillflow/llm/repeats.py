@@ -153,11 +153,12 @@ def remove_repeats(docs: DataFrame, fallback_dir: str, id_col: str = "doc_id", t
     if not texts.groupBy("id").count().where("count > 1").isEmpty():
         texts = texts.withColumn("version", F.xxhash64("text"))
         keys, key_types = ["id", "version"], "id bigint, version bigint"
-    place = F.struct(*keys, "at")
     located = texts.mapInArrow(_located, f"{key_types}, at bigint, windows int, gram bigint, block bigint, repeated boolean, right int, left int")
 
     def is_later(*equal: str) -> Column:
-        return F.first(place).over(Window.partitionBy(*equal).orderBy(*keys, "at")) != place
+        # column by column, as a struct of them would be shuffled beside them
+        in_order = Window.partitionBy(*equal).orderBy(*keys, "at")
+        return F.array_contains(F.array(*[F.first(c).over(in_order).eqNullSafe(F.col(c)) for c in (*keys, "at")]), False)
 
     def differ(side: str) -> Column:
         return F.min("block").over(Window.partitionBy("gram", side)) != F.max("block").over(Window.partitionBy("gram", side))
