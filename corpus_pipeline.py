@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_overlaps
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack_documents
 from tillflow.llm.personal_data import mask_personal_data
+from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.toxicity import score_toxicity, train_toxicity
 from tillflow.operators.graph import ensure_checkpoint_dir
 
 
 #: Names a row by its id and text, so that rows without an id, or with another's, are judged by their own text.
 KEY = "_key"
+#: Carries the number of tokens of a document's first text through the stages.
+TOKENS = "_tokens"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -76,11 +80,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table.  What each stage keeps is written to a new folder beside the session's checkpoints."""
+def _kept_by_stages(spark: SparkSession, docs: DataFrame, tables_dir: str, stages: list) -> list[DataFrame]:
+    """What each stage in turn keeps of ``docs``, written to a new folder beside the session's checkpoints."""
     folder = f"{ensure_checkpoint_dir(spark, f'{tables_dir}/_checkpoints')}/corpus-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
+    kept = []
+    for name, stage in stages:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        kept.append(docs)
+    return kept
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages over the documents table."""
+    return _kept_by_stages(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tables_dir, STAGES)[-1]
+
+
+def language_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens of each language at the start (step 0) and after each stage that can drop documents.
+
+    ``kept`` is the part of the language's documents that the stage has kept, null where none were left before; the
+    shares are the language's parts of all documents and tokens at that step.  Documents without a language count as
+    one more, null.  Tokens are those of the texts as they came, counted once and carried through the stages.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    whole = docs.select("text", F.struct(*docs.columns).alias("row"))
+    counted = count_tokens(whole, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "row").select("row.*", F.col("n_tokens").alias(TOKENS))
+    dropping = STAGES[:3]
+    start = [("documents", lambda spark, docs, tables_dir: docs)]  # stored as well, so that tokens are counted once
+    steps = _kept_by_stages(spark, counted, tables_dir, start + dropping)
+    rows = reduce(DataFrame.unionAll, [kept.select("lang", TOKENS, F.lit(k).alias("step")) for k, kept in enumerate(steps)])
+    totals = [F.struct(F.lit(k).alias("step"), F.lit(name).alias("stage"), F.count_if(F.col("step") == k).alias("documents"),
+                       F.sum(F.when(F.col("step") == k, F.col(TOKENS)).otherwise(0)).alias("tokens")) for k, (name, _) in enumerate(start + dropping)]
+    by_language = rows.groupBy("lang").agg(F.array(*totals).alias("steps")).select("lang", F.inline("steps"))
+    before = F.lag("documents").over(Window.partitionBy("lang").orderBy("step"))
+    step = Window.partitionBy("step")
+    return by_language.select(
+        "step", "stage", "lang", "documents", "tokens", F.try_divide("documents", before).alias("kept"),
+        F.try_divide("documents", F.sum("documents").over(step)).alias("document_share"),
+        F.try_divide("tokens", F.sum("tokens").over(step)).alias("token_share"))
