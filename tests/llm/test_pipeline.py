@@ -5,6 +5,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_operators import prose
 
@@ -55,3 +57,20 @@ def test_all_stages_on_full_and_empty_tables(spark, tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_language_shares_show_which_stage_drops_a_language(spark, tables, tmp_path):
+    folder, docs, _ = tables
+    lang = F.when(F.col("text").contains(RUDE.strip()), "rude").when(F.col("doc_id") % 2 == 0, "even")
+    docs.withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    shares = {(r.step, r.lang): r for r in corpus_pipeline.language_shares(spark, str(tmp_path)).collect()}
+    assert len(shares) == 4 * 3
+    assert {k: shares[0, k].documents for k in ("rude", "even", None)} == dict(docs.select(lang.alias("k")).groupBy("k").count().collect())
+    assert shares[1, "rude"].kept < 0.1 and shares[1, "even"].kept > 0.9 and shares[1, None].kept > 0.9
+    assert shares[3, None].documents == shares[2, None].documents - 1  # the one with a benchmark passage
+    for step in range(4):
+        rows = [r for r in shares.values() if r.step == step]
+        assert sum(r.document_share for r in rows) == pytest.approx(1) and sum(r.token_share for r in rows) == pytest.approx(1)
+        assert all(r.tokens >= r.documents - 2 for r in rows)
