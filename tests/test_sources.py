@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tillflow.schemas import REPORT_COLUMNS
-from tillflow.sources.landing import landing_manifest, list_landing_files, read_sales_batches
+from tillflow.sources.landing import landing_manifest, list_landing_files, list_sales_batches, read_listed_batches, read_sales_batches
 
 HEADER = ",".join(REPORT_COLUMNS)
 
@@ -59,3 +59,32 @@ def test_live_listing_and_manifest(spark, scratch):
     assert man["landing/sales_report/2023/01/02/batch-a.csv"]["is_sales_batch"]
     assert not man["landing/stock_report.csv"]["is_sales_batch"]
     assert listing.where(F.col("size_bytes") < 0).count() == 0
+
+
+def _many_batches(scratch, n=40):
+    """Made-up batches in dated folders: one line each, and an empty one."""
+    paths = [f"landing/sales_report/2023/01/{k % 9 + 1:02}/batch-{k:03}.csv" for k in range(n)]
+    for k, path in enumerate(paths):
+        _write(f"{scratch}/{path}", [HEADER, _row(index=str(k), Order_ID=f"O-{k}")] if k else [])
+    return paths
+
+
+def test_sales_batches_are_listed_and_read_by_folder(spark, scratch):
+    paths = _many_batches(scratch)
+    _write(f"{scratch}/landing/sales_report/notes.txt", ["not a batch"])
+    _write(f"{scratch}/landing/stock_report.csv", ["SKU_Code,Stock"])
+    old = {tuple(r) for r in list_landing_files(spark, scratch).collect() if r["path"] in paths}
+    assert {tuple(r) for r in list_sales_batches(spark, scratch).collect()} == old and len(old) == len(paths)
+    assert list_sales_batches(spark, f"{scratch}/none").count() == 0
+    assert read_sales_batches(spark, f"{scratch}/landing/sales_report").count() == len(paths) - 1
+    for wanted in (paths[2:], paths[:5]):
+        rows = read_listed_batches(spark, scratch, wanted).select("source_file", "index").collect()
+        assert sorted(r["source_file"] for r in rows) == sorted(p for p in wanted if p != paths[0])
+
+
+def test_names_with_coded_characters_are_read(spark, scratch):
+    paths = [f"{p[:-4]} é.csv" for p in _many_batches(scratch)]
+    for k, path in enumerate(paths):
+        _write(f"{scratch}/{path}", [HEADER, _row(index=str(k))] if k else [])
+    assert set(paths) <= {r["path"] for r in list_sales_batches(spark, scratch).collect()}
+    assert read_listed_batches(spark, scratch, paths).count() == len(paths) - 1
