@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tillflow.schemas import REPORT_COLUMNS
+from tillflow.sources import redelivery
 from tillflow.sources.landing import landing_manifest, list_landing_files, list_sales_batches, read_listed_batches, read_sales_batches
 
 HEADER = ",".join(REPORT_COLUMNS)
@@ -88,3 +89,15 @@ def test_names_with_coded_characters_are_read(spark, scratch):
         _write(f"{scratch}/{path}", [HEADER, _row(index=str(k))] if k else [])
     assert set(paths) <= {r["path"] for r in list_sales_batches(spark, scratch).collect()}
     assert read_listed_batches(spark, scratch, paths).count() == len(paths) - 1
+
+
+def test_replaced_batches_are_picked_without_shuffling_rows(spark, scratch):
+    _many_batches(scratch)
+    redelivery.load_deliveries(spark, scratch, f"{scratch}/store")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = redelivery.delivered_rows(spark, f"{scratch}/store")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 39 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
