@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tillflow.operators.versions import dropped_copies_by_file
 from tillflow.schemas import REPORT_COLUMNS
 from tillflow.sources import redelivery
 from tillflow.sources.landing import landing_manifest, list_landing_files, list_sales_batches, read_listed_batches, read_sales_batches
@@ -101,3 +102,11 @@ def test_replaced_batches_are_picked_without_shuffling_rows(spark, scratch):
         assert rows.count() == 39 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dropped_copies_tell_null_places_apart_and_shuffle_no_rows(spark):
+    raw = spark.createDataFrame([("a", None, "f"), (None, "a", "f"), ("a", None, "f"), (None, None, "g")], "x string, y string, source_file string")
+    copies = dropped_copies_by_file(raw)
+    assert {tuple(r) for r in copies.collect()} == {("f", 3, 1), ("g", 1, 0)}
+    exchanges = [line for line in copies._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("x#" in line or "y#" in line for line in exchanges)
