@@ -26,3 +26,10 @@ def test_lines_that_landed_once_are_kept_apart_from_copies(spark):
     single, repeated = versions.part_by_repeats(rows, rows.columns)
     assert (single.count(), repeated.count()) == (990 + 5, 20)
     assert versions.deduplicate_exact_rows(rows).count() == 1005
+
+
+def test_newest_version_is_picked_among_restated_lines_only(spark):
+    rows = landed(spark, 1000).unionAll(landed(spark, 7, "b", 2)).unionAll(landed(spark, 7, "b", 2))
+    single, repeated = versions.part_by_repeats(rows, ["index"])
+    assert (single.count(), repeated.count()) == (993, 21)
+    assert {r[0]: r[1] for r in versions.latest_line_version(rows).groupBy("source_file").count().collect()} == {"a": 993, "b": 7}
