@@ -33,3 +33,8 @@ def test_newest_version_is_picked_among_restated_lines_only(spark):
     single, repeated = versions.part_by_repeats(rows, ["index"])
     assert (single.count(), repeated.count()) == (993, 21)
     assert {r[0]: r[1] for r in versions.latest_line_version(rows).groupBy("source_file").count().collect()} == {"a": 993, "b": 7}
+
+
+def test_nothing_is_joined_with_a_store_that_is_still_empty(spark, scratch, capsys):
+    assert "Join" not in plan(capsys, pending(landed(spark, 10), f"{scratch}/new"))
+    assert "Join" not in plan(capsys, landed(spark, 10).join(upsert._read_part(spark, f"{scratch}/new", "applied", upsert.APPLIED_SCHEMA), "source_file", "left_anti"))

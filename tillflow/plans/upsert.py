@@ -1,8 +1,8 @@
 """Silver kept current by merging landing batches, keyed by line id.
 
-Each merge run applies every batch not applied before: inside the run the
-newest version of each line wins, then it replaces the stored line only if
-it is newer (greater ``landed_at``, then ``source_file``).  The merged rows
+Each merge run applies every batch not applied before: of the stored line and
+the versions that the run brings, the newest one wins (greatest ``landed_at``,
+then ``source_file``).  The merged rows
 and the list of applied batches are committed together as one new version
 (``tillflow.streaming.snapshot``), so reapplying a batch is a no-op, an
 older batch never overwrites a newer line, and a stopped run leaves the
@@ -11,9 +11,10 @@ previous version in place for the restart to build on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.versions import latest_line_version
 from tillflow.plans.silver import to_silver
 from tillflow.streaming import snapshot
 
@@ -35,7 +36,7 @@ def merged_silver(spark: SparkSession, store: str) -> DataFrame:
 def _read_part(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     _, folder = snapshot.latest(spark, store, "applied")
     if folder is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty when a join with it is planned
     return spark.read.parquet(f"{folder}/{part}")
 
 
@@ -50,17 +51,7 @@ def merge_batches(spark: SparkSession, raw: DataFrame, store: str,
     new_files = incoming.select("source_file").distinct()
     if new_files.limit(1).count() == 0:
         return _read_part(spark, store, "silver", MERGED_SCHEMA)
-    newest_w = Window.partitionBy("index").orderBy(F.col("landed_at").desc(), F.col("source_file").desc())
-    newest = (incoming.withColumn("_k", F.row_number().over(newest_w)).where(F.col("_k") == 1).drop("_k"))
-    fresh = to_silver(newest, keep=["source_file", "landed_at"])
     stored = _read_part(spark, store, "silver", MERGED_SCHEMA)
-    cols = stored.columns
-    s = stored.select("id", F.struct(*cols).alias("_s"))
-    f = fresh.select("id", F.struct(*cols).alias("_f"))
-    j = s.join(f, "id", "full")
-    take_new = F.col("_s").isNull() | (
-        F.col("_f").isNotNull()
-        & (F.struct("_f.landed_at", "_f.source_file") > F.struct("_s.landed_at", "_s.source_file")))
-    merged = j.select(F.when(take_new, F.col("_f")).otherwise(F.col("_s")).alias("_r")).select("_r.*")
+    merged = latest_line_version(stored.unionByName(to_silver(incoming, keep=["source_file", "landed_at"])), key="id")
     snapshot.commit(store, version + 1, {"silver": merged, "applied": applied.unionByName(new_files)})
     return _read_part(spark, store, "silver", MERGED_SCHEMA)

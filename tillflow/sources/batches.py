@@ -26,7 +26,8 @@ def feed_store(root: str, name: str, tables_dir: str) -> str:
 def read_part(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     """Rows that all committed runs have added to ``part``."""
     folders = [f"{folder}/{part}" for _, folder in snapshot.committed_versions(spark, store, "applied")]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    # the limit tells the planner that there are no rows, so that nothing is shuffled to be joined with them
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
 
 
 def pending(rows: DataFrame, store: str) -> DataFrame:
