@@ -38,3 +38,11 @@ def test_newest_version_is_picked_among_restated_lines_only(spark):
 def test_nothing_is_joined_with_a_store_that_is_still_empty(spark, scratch, capsys):
     assert "Join" not in plan(capsys, pending(landed(spark, 10), f"{scratch}/new"))
     assert "Join" not in plan(capsys, landed(spark, 10).join(upsert._read_part(spark, f"{scratch}/new", "applied", upsert.APPLIED_SCHEMA), "source_file", "left_anti"))
+
+
+def test_history_ranks_restated_lines_only(spark, scratch, capsys):
+    store = f"{scratch}/history"
+    history.add_to_history(landed(spark, 100), store)
+    found = history.add_to_history(landed(spark, 100).unionAll(landed(spark, 3, "b", 2).withColumn("Qty", F.lit("2"))), store)
+    assert "BroadcastHashJoin" in plan(capsys, found)
+    assert (found.count(), found.where("valid_to is null").count(), found.where("Quantity = 2").count()) == (103, 100, 3)

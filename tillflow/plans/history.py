@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.versions import part_by_hashes, part_by_repeats
 from tillflow.plans.silver import to_silver
 from tillflow.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from tillflow.sources.batches import APPLIED, commit_run, pending, read_part
@@ -20,23 +21,27 @@ PERIOD_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVE
 def line_periods(silver: DataFrame) -> DataFrame:
     """(silver columns, valid_from, valid_to) from all versions of each line, given with ``source_file`` and ``landed_at``.
 
-    Consecutive versions that are equal in every silver column are one period.  Copies and lesser files of one moment are dropped by a
-    partial aggregation, so the window sees a line's distinct landings only.
+    Consecutive versions that are equal in every silver column are one period.  A line that landed once is one period without
+    more ado; of the others, copies and lesser files of one moment are dropped by an aggregation, so the window sees distinct landings only.
     """
-    versions = silver.groupBy("id", "landed_at").agg(F.max_by(F.struct(*SILVER_COLUMNS), "source_file").alias("line"))
+    single, repeated = part_by_repeats(silver, ["id"])
+    only = single.select(*SILVER_COLUMNS, F.col("landed_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    versions = repeated.groupBy("id", "landed_at").agg(F.max_by(F.struct(*SILVER_COLUMNS), "source_file").alias("line"))
     by_line = Window.partitionBy("id").orderBy("landed_at")
     changed = (F.row_number().over(by_line) == 1) | ~F.col("line").eqNullSafe(F.lag("line").over(by_line))
-    return (versions.withColumn("changed", changed).where("changed")
-            .select("line", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_line).alias("valid_to"))
-            .select("line.*", "valid_from", "valid_to"))
+    periods = (versions.withColumn("changed", changed).where("changed")
+               .select("line", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_line).alias("valid_to"))
+               .select("line.*", "valid_from", "valid_to"))
+    return only.unionByName(periods)
 
 
 def line_history(spark: SparkSession, store: str) -> DataFrame:
     """The periods of every line as of the last committed run."""
     log = read_part(spark, store, "periods", PERIOD_SCHEMA)
     closed = log.where("valid_to is not null")
-    ended = closed.select("id", "valid_from")
-    return closed.unionByName(log.where("valid_to is null").join(ended, ["id", "valid_from"], "left_anti").select(log.columns))
+    period = ["id", "valid_from"]
+    still, unsure = part_by_hashes(log.where("valid_to is null"), period, closed.select(F.xxhash64(*period).alias("hash")))
+    return closed.unionByName(still).unionByName(unsure.join(closed.select(period), period, "left_anti").select(log.columns))
 
 
 def as_of(history: DataFrame, moment) -> DataFrame:
@@ -63,8 +68,8 @@ def add_to_history(raw: DataFrame, store: str) -> DataFrame:
     held = line_history(spark, store).where("valid_to is null").join(silver.select("id").distinct(), "id", "left_semi")
     before = held.select(*SILVER_COLUMNS, F.lit("").alias("source_file"), F.col("valid_from").alias("landed_at"))
     periods = line_periods(silver.unionByName(before))
-    # a period that was open before and still is has nothing to add
-    unchanged = held.select("id", "valid_from", F.lit(True).alias("held"))
-    added = periods.join(unchanged, ["id", "valid_from"], "left").where("held is null or valid_to is not null").select(*periods.columns)
+    # a period that was open before, from a landing no later than the last one, and still is has nothing to add
+    held_before = F.coalesce(F.col("valid_from") <= F.lit(last).cast("timestamp"), F.lit(False))
+    added = periods.where(~held_before | F.col("valid_to").isNotNull())
     commit_run(new, store, {"periods": added})
     return line_history(spark, store)
