@@ -46,3 +46,8 @@ def test_history_ranks_restated_lines_only(spark, scratch, capsys):
     found = history.add_to_history(landed(spark, 100).unionAll(landed(spark, 3, "b", 2).withColumn("Qty", F.lit("2"))), store)
     assert "BroadcastHashJoin" in plan(capsys, found)
     assert (found.count(), found.where("valid_to is null").count(), found.where("Quantity = 2").count()) == (103, 100, 3)
+
+
+def test_changes_deal_out_lines_once(spark, capsys):
+    changes = state_changes.changes_by_batch(state_changes.line_values(landed(spark, 10)))
+    assert plan(capsys, changes).count("Exchange hashpartitioning(id") == 2  # what came and what went

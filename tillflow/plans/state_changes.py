@@ -20,12 +20,15 @@ BATCH = ["landed_at", "source_file"]
 
 
 def line_values(raw: DataFrame) -> DataFrame:
-    """What each landed version of a line adds to its state's totals, once per batch; an unsold line adds nothing."""
+    """What each landed version of a line adds to its state's totals, once per batch; an unsold line adds nothing.
+
+    The rows are dealt out by line, as all later steps by line need them.
+    """
     silver = to_silver(raw, keep=BATCH)
     sold = F.coalesce(F.col("Quantity") > 0, F.lit(False))
     return silver.select(
         "id", "Order_ID", "Ship_State", sold.cast("int").alias("lines"), F.when(sold, F.col("Quantity")).otherwise(0).cast("bigint").alias("units"),
-        F.when(sold, F.coalesce(exact_money("Amount"), F.lit(0))).otherwise(0).cast(ADDEND).alias("revenue"), *BATCH).dropDuplicates(["id", *BATCH])
+        F.when(sold, F.coalesce(exact_money("Amount"), F.lit(0))).otherwise(0).cast(ADDEND).alias("revenue"), *BATCH).repartition("id").dropDuplicates(["id", *BATCH])
 
 
 def changes_by_batch(values: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def changes_by_batch(values: DataFrame) -> DataFrame:
     was = values.withColumn("old", F.lag(F.struct("Order_ID", "Ship_State", *measures)).over(by_line))
     came = was.select(*BATCH, "Order_ID", "Ship_State", *measures)
     went = was.where("old is not null").select(*BATCH, "old.Order_ID", "old.Ship_State", *[(-F.col(f"old.{m}")).alias(m) for m in measures])
-    moved = came.unionByName(went).groupBy(*BATCH, "Order_ID", "Ship_State").agg(*[F.sum(m).alias(m) for m in measures])
+    moved = came.unionByName(went).repartition("Order_ID", "Ship_State").groupBy(*BATCH, "Order_ID", "Ship_State").agg(*[F.sum(m).alias(m) for m in measures])
     # sold lines of an order in a state, after each batch that touches them
     so_far = F.sum("lines").over(Window.partitionBy("Order_ID", "Ship_State").orderBy(*BATCH).rowsBetween(Window.unboundedPreceding, 0))
     counted = moved.withColumn("held", so_far).withColumn("orders", (F.col("held") > 0).cast("int") - (F.col("held") - F.col("lines") > 0).cast("int"))
