@@ -51,3 +51,13 @@ def test_history_ranks_restated_lines_only(spark, scratch, capsys):
 def test_changes_deal_out_lines_once(spark, capsys):
     changes = state_changes.changes_by_batch(state_changes.line_values(landed(spark, 10)))
     assert plan(capsys, changes).count("Exchange hashpartitioning(id") == 2  # what came and what went
+
+
+def test_a_large_month_is_written_by_as_many_tasks_as_it_needs(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        silver = arranged.add_by_month(landed(spark, 40_000).repartition(40), f"{scratch}/months")
+        assert silver.count() == 40_000 and len(silver.inputFiles()) > 12
+    finally:
+        spark.conf.unset(size)

@@ -21,13 +21,14 @@ BY_KEY = "sales_gold_by_key"
 def add_by_month(raw: DataFrame, store: str) -> DataFrame:
     """Add every batch of ``raw`` not added before to silver, divided by order month, and return it.
 
-    A run writes files for the months that its batches deliver and leaves all others as they are.
+    A run writes files for the months that its batches deliver and leaves all others as they are.  A month is dealt out to as many
+    tasks as its rows need.
     """
     spark, new = raw.sparkSession, pending(raw, store)
     if not new.isEmpty():
         run = new_run_id()
         silver = to_silver(new, keep=["source_file", "landed_at"]).withColumn("month", F.trunc("Order_Date", "month"))
-        silver.repartition("month", F.pmod(F.xxhash64("id"), F.lit(8))).write.partitionBy("month").parquet(f"{store}/silver/run_id={run}")
+        silver.hint("rebalance", "month").write.partitionBy("month").parquet(f"{store}/silver/run_id={run}")
         commit_run(new, store, {"runs": spark.createDataFrame([(run,)], "run_id string")})
     return silver_by_month(spark, store)
 
