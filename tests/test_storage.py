@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillflow.plans import jobs, upsert
+from tillflow.plans import jobs, medallion, upsert
 from tillflow.plans.silver import to_silver
 from tillflow.operators.versions import latest_line_version
 from tillflow.sources.catalog import (
@@ -112,3 +112,10 @@ def test_dedup_records_dropped_copies(spark, scratch):
     rec = spark.table("sales_bronze.tb_amz_sales_report_dropped_copies")
     assert rec.agg(F.sum("dropped_copies")).first()[0] == raw.count() - out.count()
     assert rec.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_reconciliation_groups_an_order_once_for_all_tables(spark):
+    tables = {"landing": "a b b", "bronze": "a b", "silver": "b"}
+    frames = {name: spark.createDataFrame([(x,) for x in [*orders.split(), None]], "Order_ID string") for name, orders in tables.items()}
+    holders = medallion._order_holders(frames, {"landing": 1, "bronze": 2, "silver": 4})
+    assert sorted(map(tuple, holders.collect())) == [("a", 3), ("b", 7)]
